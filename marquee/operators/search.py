@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from marquee.functions import tags as tagfn
 from marquee.functions.vocab import DEFAULT_QUERY_TAGS, VOCABULARY, mask_of
-from marquee.operators.blocks import cogroup_grid, row_chunks
+from marquee.operators.blocks import row_chunks, score_all
 
 DEFAULT_K = 5
 
@@ -79,6 +79,7 @@ def request_masks(requests: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
 
 _LOCAL_HITS = T.StructType([
     T.StructField("request_id", T.LongType()),
+    T.StructField("rank", T.IntegerType()),
     T.StructField("id", T.LongType()),
     T.StructField("title", T.StringType()),
     T.StructField("year", T.IntegerType()),
@@ -88,24 +89,33 @@ _LOCAL_HITS = T.StructType([
 ])
 
 
-def _ranked_catalog(cat: pd.DataFrame) -> pd.DataFrame:
-    """Catalog rows in tie-break order: rating desc, title asc, year asc."""
+def _ranked_catalog(cat: pd.DataFrame) -> dict:
+    """Catalog rows as arrays in tie-break order: rating desc, title asc, year asc."""
     cat = cat.assign(_neg=-cat["rating_milli"].astype("int64"))
-    return cat.sort_values(["_neg", "title", "year"], kind="mergesort").reset_index(drop=True)
-
-
-def _local_top_hits(reqs: pd.DataFrame, cat: pd.DataFrame) -> pd.DataFrame:
+    cat = cat.sort_values(["_neg", "title", "year"], kind="mergesort").reset_index(drop=True)
+    n = len(cat)
+    return {
+        "n": n,
+        "mask": cat["tag_mask"].to_numpy(dtype=np.int64),
+        "tiebreak": n - np.arange(n, dtype=np.int64),     # an earlier position ranks higher
+        "id": cat["id"].to_numpy(dtype=np.int64),
+        "title": cat["title"].to_numpy(dtype=object),
+        "year": cat["year"].to_numpy(dtype=np.int32),
+        "rating_milli": cat["rating_milli"].to_numpy(dtype=np.int32),
+    }
+
+
+def _local_top_hits(reqs: pd.DataFrame, cat: dict) -> pd.DataFrame:
+    """Each request's top k of ``cat`` with at least one shared tag, ranked from 1."""
     empty = pd.DataFrame({f.name: pd.Series(dtype="object") for f in _LOCAL_HITS.fields})
-    if reqs.empty or cat.empty:
+    n = cat["n"]
+    if reqs.empty or n == 0:
         return empty
-    cat = _ranked_catalog(cat)
-    n = len(cat)
-    masks = cat["tag_mask"].to_numpy(dtype=np.int64)
-    tiebreak = (n - np.arange(n, dtype=np.int64))          # earlier position ranks higher
+    masks, tiebreak = cat["mask"], cat["tiebreak"]
     q = reqs["mask"].to_numpy(dtype=np.int64)
     ks = reqs["k"].to_numpy(dtype=np.int64)
     rids = reqs["request_id"].to_numpy(dtype=np.int64)
-    out_req, out_pos, out_match, out_k = [], [], [], []
+    out_req, out_pos, out_match, out_k, out_rank = [], [], [], [], []
     for sl in row_chunks(len(reqs), n):
         shared = np.bitwise_count(q[sl, None] & masks[None, :]).astype(np.int64)
         key = np.where(shared >= 1, shared * (n + 1) + tiebreak[None, :], -1)
@@ -117,45 +127,48 @@ def _local_top_hits(reqs: pd.DataFrame, cat: pd.DataFrame) -> pd.DataFrame:
         top_keys = np.take_along_axis(top_keys, order, axis=1)
         for row in range(top.shape[0]):
             r = sl.start + row
-            keep = min(int(ks[r]), kmax)
+            keep = max(0, min(int(ks[r]), kmax))
             sel = top[row, :keep][top_keys[row, :keep] >= 0]
             if sel.size:
                 out_req.append(np.full(sel.size, rids[r], dtype=np.int64))
                 out_pos.append(sel)
                 out_match.append(np.bitwise_count(masks[sel] & q[r]).astype(np.int32))
                 out_k.append(np.full(sel.size, ks[r], dtype=np.int32))
+                out_rank.append(np.arange(1, sel.size + 1, dtype=np.int32))
     if not out_req:
         return empty
     pos = np.concatenate(out_pos)
-    hits = cat.iloc[pos]
     return pd.DataFrame({
         "request_id": np.concatenate(out_req),
-        "id": hits["id"].to_numpy(dtype=np.int64),
-        "title": hits["title"].to_numpy(),
-        "year": hits["year"].to_numpy(dtype=np.int32),
-        "rating_milli": hits["rating_milli"].to_numpy(dtype=np.int32),
+        "rank": np.concatenate(out_rank),
+        "id": cat["id"][pos],
+        "title": cat["title"][pos],
+        "year": cat["year"][pos],
+        "rating_milli": cat["rating_milli"][pos],
         "match_count": np.concatenate(out_match),
         "k": np.concatenate(out_k),
     })
 
 
-def search_by_tags_batch(masks: DataFrame, catalog: DataFrame) -> DataFrame:
+def search_by_tags_batch(masks: DataFrame, catalog: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
     """Top-k catalog rows per request (``request_id, mask, k``), one row per hit, rank from 1.
 
-    Exact: each (request block, catalog shard) group keeps its own top k per
-    request, and the global top k is the top k of those local lists.
+    Exact. A catalog under the broadcast bound is shipped to every executor
+    and the requests stream past it; a larger one is split into shards, each
+    (request block, shard) group keeps its own top k per request, and the
+    global top k is the top k of those local lists.
     """
     reqs = masks.where(F.col("mask") != 0).select("request_id", "mask", "k")
     cat = catalog.select("id", "title", "year",
                          (F.col("rating") * 1000).cast("int").alias("rating_milli"), "tag_mask")
-    grid = cogroup_grid(reqs, "request_id", cat, "id")
-    local = grid.applyInPandas(
-        lambda left, right: _local_top_hits(left, right), _LOCAL_HITS)
-    order = hit_order("rating_milli")
-    ranked = local \
-        .withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)).cast("int")) \
-        .where(F.col("rank") <= F.col("k"))
-    return ranked.select(
+    local, complete = score_all(reqs, "request_id", cat, "id", _ranked_catalog, _local_top_hits,
+                                _LOCAL_HITS, broadcast_rows)
+    if not complete:
+        order = hit_order("rating_milli")
+        local = local \
+            .withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)).cast("int")) \
+            .where(F.col("rank") <= F.col("k"))
+    return local.select(
         "request_id", "rank", "id", "title", "year",
         (F.col("rating_milli").cast("decimal(10,0)") / 1000).cast("decimal(4,3)").alias("rating"),
         "match_count")
@@ -163,37 +176,39 @@ def search_by_tags_batch(masks: DataFrame, catalog: DataFrame) -> DataFrame:
 
 _OVERLAP = T.StructType([
     T.StructField("request_id", T.LongType()),
+    T.StructField("mask", T.LongType()),
     T.StructField("matches", T.LongType()),
     T.StructField("best", T.IntegerType()),
 ])
 
 
-def _local_overlap(reqs: pd.DataFrame, cat: pd.DataFrame) -> pd.DataFrame:
-    if reqs.empty:
-        return pd.DataFrame({"request_id": [], "matches": [], "best": []})
+def _catalog_masks(cat: pd.DataFrame) -> np.ndarray:
+    return cat["tag_mask"].to_numpy(dtype=np.int64)
+
+
+def _local_overlap(reqs: pd.DataFrame, masks: np.ndarray) -> pd.DataFrame:
     q = reqs["mask"].to_numpy(dtype=np.int64)
-    rids = reqs["request_id"].to_numpy(dtype=np.int64)
-    masks = cat["tag_mask"].to_numpy(dtype=np.int64) if not cat.empty else np.zeros(0, np.int64)
     matches = np.zeros(len(q), dtype=np.int64)
     best = np.zeros(len(q), dtype=np.int32)
-    if masks.size:
+    if masks.size and len(q):
         for sl in row_chunks(len(q), masks.size):
             shared = np.bitwise_count(q[sl, None] & masks[None, :])
             matches[sl] = (shared > 0).sum(axis=1)
             best[sl] = shared.max(axis=1)
-    return pd.DataFrame({"request_id": rids, "matches": matches, "best": best})
+    return pd.DataFrame({"request_id": reqs["request_id"].to_numpy(dtype=np.int64), "mask": q,
+                         "matches": matches, "best": best})
 
 
-def overlap_summary(masks: DataFrame, catalog: DataFrame) -> DataFrame:
+def overlap_summary(masks: DataFrame, catalog: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
     """Per request with a non-zero mask: overlapping catalog rows and the most shared tags."""
     reqs = masks.where(F.col("mask") != 0).select("request_id", "mask")
     cat = catalog.select("id", "tag_mask")
-    local = cogroup_grid(reqs, "request_id", cat, "id").applyInPandas(_local_overlap, _OVERLAP)
-    merged = local.groupBy("request_id").agg(
-        F.sum("matches").cast("long").alias("matches"), F.max("best").cast("int").alias("best"))
-    return reqs.join(merged, "request_id", "left").select(
-        "request_id", "mask", F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
-        F.coalesce("best", F.lit(0)).cast("int").alias("best"))
+    local, complete = score_all(reqs, "request_id", cat, "id", _catalog_masks, _local_overlap,
+                                _OVERLAP, broadcast_rows)
+    if not complete:
+        local = local.groupBy("request_id", "mask").agg(
+            F.sum("matches").cast("long").alias("matches"), F.max("best").cast("int").alias("best"))
+    return local.select("request_id", "mask", "matches", "best")
 
 
 def catalog_union_mask(catalog: DataFrame):

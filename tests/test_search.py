@@ -36,8 +36,17 @@ def brute_hits(catalog, mask, k):
     return [(rank + 1, c["id"], m) for rank, (m, c) in enumerate(scored[:k])]
 
 
+@pytest.fixture(params=["broadcast", "grid"])
+def layout(request, spark):
+    """Run a test with the candidates broadcast, and again with the block grid forced."""
+    if request.param == "grid":
+        spark.conf.set("spark.marquee.broadcastRows", "0")
+    yield request.param
+    spark.conf.unset("spark.marquee.broadcastRows")
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_batch_search_equals_brute_force(spark, data_dir, scale):
+def test_batch_search_equals_brute_force(spark, data_dir, scale, layout):
     folder = os.path.join(data_dir, scale)
     catalog = load(folder, "movie_catalog")
     want = []
@@ -50,7 +59,7 @@ def test_batch_search_equals_brute_force(spark, data_dir, scale):
     assert sorted(got) == sorted(want)
 
 
-def test_batch_equals_single_search(spark, medium):
+def test_batch_equals_single_search(spark, medium, layout):
     catalog = spark.read.parquet(os.path.join(medium, "movie_catalog.parquet"))
     tags = ["tense", "gritty", "dialogue-heavy", "multi-layered", "violence"]
     masks = spark.createDataFrame([(1, mask_of(tags), 5)], "request_id long, mask long, k int")
@@ -69,7 +78,7 @@ def test_single_search_edges(spark, medium):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_overlap_reports_equal_brute_force(spark, data_dir, scale):
+def test_overlap_reports_equal_brute_force(spark, data_dir, scale, layout):
     folder = os.path.join(data_dir, scale)
     catalog = load(folder, "movie_catalog")
     union = 0
@@ -126,7 +135,7 @@ def _exact_vector_hits(folder):
     return want
 
 
-def test_vector_search_equals_brute_force(spark, odd):
+def test_vector_search_equals_brute_force(spark, odd, layout):
     want = _exact_vector_hits(odd)
     got = {}
     for r in search_jobs.search_by_vector(spark, odd).orderBy("request_id", "rank").collect():
