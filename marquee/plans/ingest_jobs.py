@@ -55,7 +55,8 @@ def ingest(spark: SparkSession, manifest: list[ManifestEntry], out_dir: str) ->
             report.append((entry.dataset, None, ",".join(entry.columns)))
             continue
         target = f"{out}/{entry.dataset}"
-        narrow = dump.select(*entry.columns)
+        # One task decompresses a gzip file; spread the narrow rows before the write.
+        narrow = dump.select(*entry.columns).repartition(spark.sparkContext.defaultParallelism)
         sinks.write_csv(narrow, target)
         written = sinks.read_csv(spark, target, narrow.schema).count()
         report.append((entry.dataset, written, ",".join(entry.columns)))
