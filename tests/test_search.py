@@ -159,3 +159,16 @@ def test_approximate_vector_search_recall(spark, medium):
         exact = {t for t, _ in hits}
         recalls.append(len(exact & {t for _, t, _ in returned}) / len(exact))
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_approximate_search_always_returns_full_counts(spark, odd):
+    reqs = vector.request_vectors(spark.read.parquet(os.path.join(odd, "search_requests.parquet")))
+    titles = vector.title_vectors(spark.read.parquet(os.path.join(odd, "title_embeddings.parquet")))
+    n_titles = titles.count()
+    # Many small lists and a single probe leave some requests short of k; the exact search fills them.
+    out = vector.search_by_vector_approx(reqs, titles, lists=200, probes=1)
+    counts = {r.request_id: r.n for r in out.groupBy("request_id").agg(F.count("*").alias("n")).collect()}
+    ks = {r.request_id: r.k for r in reqs.collect()}
+    assert set(counts) == set(ks)
+    assert all(counts[i] == min(ks[i], n_titles) for i in ks)
+    assert out.select("request_id", "tconst").distinct().count() == out.count()
