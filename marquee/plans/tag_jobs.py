@@ -84,3 +84,17 @@ def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
             F.lit("request").alias("task"), F.col("request_id").cast("string").alias("ref"),
             system.alias("system"), prompts.request_user(F.col("prompt")).alias("user"))
     return drafts.unionByName(repairs).unionByName(requests)
+
+
+def tag_prompts_with_model(requests: DataFrame, client_factory, concurrency: int = 5) -> DataFrame:
+    """Ask a model for the tags of every live request and repair its replies.
+
+    Blank prompts and redelivered copies are removed before any call; one call
+    per request. Output as ``tag_queries``: ``request_id, tags, valid, error``,
+    where ``error`` marks a failed call.
+    """
+    live = requests.where(tagfn.has_text("prompt")).dropDuplicates(["request_id"])
+    replies = tagging.tag_requests(live, client_factory, concurrency)
+    tags = tagfn.repair_tags(F.col("tag_reply"))
+    return replies.select("request_id", tags.alias("tags"), (F.size(tags) >= 5).alias("valid"),
+                          F.col("tag_reply").isNull().alias("error"))

@@ -130,3 +130,34 @@ def test_blank_filter_and_embeddings(spark, odd):
     assert len(vecs) == len(live_requests(odd))
     norms = [np.linalg.norm(np.array(r.vector, dtype=np.float64)) for r in vecs]
     assert all(abs(n - 1) < 1e-5 or n == 0 for n in norms)
+
+
+def prompt_client_factory(log_dir):
+    """A fake model for the test: logs each prompt it sees, fails on prompts holding 'FAIL',
+    otherwise answers with a fixed tag list."""
+
+    class PromptClient:
+        def __init__(self):
+            self.log = os.path.join(log_dir, uuid.uuid4().hex)
+
+        def complete(self, system, user):
+            with open(self.log, "a", encoding="utf-8") as f:
+                f.write(user.replace("\n", " ") + "\n")
+            if "FAIL" in user:
+                raise RuntimeError("made-up failure")
+            return "tense, Gritty, neo-noir, violence, adventure, raw, tense"
+
+    return PromptClient
+
+
+def test_request_tagging_skips_blank_prompts(spark, scratch):
+    log_dir = tempfile.mkdtemp(dir=scratch)
+    # Requests made up for the test: blank ones, a repeated id and one that makes the model fail.
+    rows = [(1, "dark crime story"), (2, "   "), (3, "　"), (4, "FAIL please"), (1, "dark crime story"), (5, "")]
+    df = spark.createDataFrame(rows, "request_id long, prompt string")
+    out = {r.request_id: (r.tags, r.valid, r.error)
+           for r in tag_jobs.tag_prompts_with_model(df, prompt_client_factory(log_dir)).collect()}
+    assert out == {1: (["tense", "gritty", "violence", "adventure", "raw"], True, False),
+                   4: ([], False, True)}
+    seen = [line for p in os.listdir(log_dir) for line in open(os.path.join(log_dir, p), encoding="utf-8")]
+    assert len(seen) == 2
