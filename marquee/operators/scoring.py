@@ -37,18 +37,42 @@ def join_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     return titles.join(ratings.select("tconst", "averageRating", "numVotes"), "tconst", "left")
 
 
-def join_crew(titles: DataFrame, credits: DataFrame) -> DataFrame:
+HOT_KEY_ROWS = 1_000_000
+
+
+def hot_key_rows(spark) -> int:
+    """Credits per title above which a title's credits are spread over several tasks."""
+    return int(spark.conf.get("spark.marquee.hotKeyRows", str(HOT_KEY_ROWS)))
+
+
+def join_crew(titles: DataFrame, credits: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """One row per (title row, credit row); a title without credits keeps one null-credit row.
 
-    A few titles hold a large share of all credits. An outer join cannot split
-    a hot key of its inner side, so this is an inner join (which adaptive
-    execution may split per key) plus the titles that have no credit at all,
-    found against the distinct credited keys (a map-side-combined aggregate).
+    A few titles hold a large share of all credits. Credits are counted per
+    title first (partial aggregation makes that cheap even for a hot title).
+    A title with more than ``hot_rows`` credits gets ``ceil(credits / hot_rows)``
+    salt buckets: its credits are spread over the buckets by a hash of the
+    credit and its title row is repeated once per bucket, so no task joins
+    more than about ``hot_rows`` credits of one title. The hot-title table
+    has at most ``credits / hot_rows`` rows, which bounds its broadcast.
+
+    An outer join cannot split a hot key of its inner side, so the join is
+    inner, and titles without any credit are added from an anti-join against
+    the counted keys.
     """
+    limit = hot_rows if hot_rows is not None else hot_key_rows(titles.sparkSession)
     crew = credits.select(*CREW_COLUMNS)
-    matched = titles.join(crew, "tconst", "inner")
-    credited = crew.select("tconst").distinct()
-    unmatched = titles.join(credited, "tconst", "left_anti")
+    per_key = crew.groupBy("tconst").agg(F.count(F.lit(1)).alias("_n"))
+    hot = F.broadcast(per_key.where(F.col("_n") > limit).select(
+        "tconst", F.ceil(F.col("_n") / F.lit(limit)).cast("int").alias("_salts")))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in CREW_COLUMNS[1:]]), F.col("_salts")).cast("int")
+    salted_crew = crew.join(hot, "tconst", "left") \
+        .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(spread)).drop("_salts")
+    salted_titles = titles.join(hot, "tconst", "left") \
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))) \
+        .drop("_salts")
+    matched = salted_titles.join(salted_crew, ["tconst", "_salt"], "inner").drop("_salt")
+    unmatched = titles.join(per_key.select("tconst"), "tconst", "left_anti")
     for name in CREW_COLUMNS[1:]:
         unmatched = unmatched.withColumn(name, F.lit(None).cast(crew.schema[name].dataType))
     return matched.unionByName(unmatched)
