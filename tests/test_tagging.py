@@ -161,3 +161,47 @@ def test_request_tagging_skips_blank_prompts(spark, scratch):
                    4: ([], False, True)}
     seen = [line for p in os.listdir(log_dir) for line in open(os.path.join(log_dir, p), encoding="utf-8")]
     assert len(seen) == 2
+
+
+def test_result_text_truncates_payloads_and_reports_no_hits(spark):
+    # Requests, hits and titles made up for the test.
+    requests = spark.createDataFrame(
+        [(1, "long titles", [1.0, 0.0]), (2, "nothing found", [0.0, 1.0]), (3, "  ", None), (4, "no vector", None),
+         (1, "long titles", [1.0, 0.0])],
+        "request_id long, prompt string, prompt_vector array<float>")
+    hits = spark.createDataFrame(
+        [(1, 1, "tt1", 0.03125), (1, 2, "tt2", 0.5), (1, 3, "tt9", -0.25)],
+        "request_id long, rank int, tconst string, score double")
+    titles = spark.createDataFrame([("tt1", "a" * 200), ("tt2", "b" * 201), ("tt2", "b" * 201)],
+                                   "tconst string, primaryTitle string")
+    out = {r.request_id: r.text for r in search_jobs.format_hits(requests, hits, titles).collect()}
+    assert set(out) == {1, 2, 3, 4}
+    body = out[1].split("\n\n", 1)[1]
+    assert out[1].startswith("🔍 **Search Results:**\n\n")
+    assert body == ("**1. Match (Score: 0.0312)**\n   tconst: tt1\n   text: " + "a" * 200 + "\n" + "\n"
+                    "**2. Match (Score: 0.5000)**\n   tconst: tt2\n   text: " + "b" * 200 + "...\n" + "\n"
+                    "**3. Match (Score: -0.2500)**\n   tconst: tt9\n   text: None\n")
+    assert out[2] == "No similar documents found."
+    assert out[3] == "❌ Please enter a search query."
+    assert out[4].startswith("❌ Error: ")
+
+
+def repair_failing_factory():
+    """A fake model for the test: drafts fine, but fails when asked to repair a draft of 'B'."""
+
+    class RepairFails:
+        def complete(self, system, user):
+            if user.startswith("Movie title: "):
+                return "draft " + user.split("\n")[0][len("Movie title: "):]
+            if "draft B" in user:
+                raise RuntimeError("made-up failure in the repair pass")
+            return "tense, gritty"
+
+    return RepairFails
+
+
+def test_failure_in_repair_pass_affects_only_its_row(spark):
+    df = spark.createDataFrame([("t1", "A", 2000), ("t2", "B", None), ("t3", "C", 1999)],
+                               "tconst string, primaryTitle string, startYear int")
+    out = {r.tconst: (r.summary, r.error) for r in tagging.tag_items(df, repair_failing_factory()).collect()}
+    assert out == {"t1": ("tense, gritty", False), "t2": (tagging.SENTINEL, True), "t3": ("tense, gritty", False)}
