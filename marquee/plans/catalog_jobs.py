@@ -49,23 +49,28 @@ def dedup_first_wins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored titles the catalog load would reject, per reason, with the five lowest tconst as examples."""
     return profiles.catalog_reject_counts(_conformed(spark, folder))
 
 
 def duplicate_title_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """(title, year) keys shared by several movies, which the catalog collapses to the lowest tconst."""
     return profiles.duplicate_title_keys(read_table(spark, folder, "title_basics"))
 
 
 def validate_title_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of the four title dumps: rows, repeated rows, distinct keys, orphans, null years."""
     t = {n: read_table(spark, folder, n) for n in ("title_basics", "title_ratings", "title_principals", "title_crew")}
     return profiles.validate_title_dumps(t["title_basics"], t["title_ratings"], t["title_principals"], t["title_crew"])
 
 
 def catalog_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog movies carrying each vocabulary tag, all 52 tags listed."""
     return profiles.catalog_tag_counts(read_table(spark, folder, "movie_catalog"))
 
 
 def decode_tag_mask(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog masks turned back into tag lists, for inspection."""
     return profiles.decode_tag_masks(read_table(spark, folder, "movie_catalog"))
 
 

@@ -43,10 +43,12 @@ def encode_tag_mask(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Reply words outside the vocabulary, with use counts and synonym target, to grow the synonym map."""
     return profiles.unknown_tags(_replies(spark, folder))
 
 
 def tagging_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tagging pass: calls, failures, empty replies, replies that repair to 5+ tags, titles."""
     return profiles.tagging_quality_summary(_replies(spark, folder))
 
 
@@ -64,6 +66,7 @@ def tag_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_tag_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and distinct users asking for each of the 52 tags (tags nobody asked for included)."""
     tagged = request_tags(read_table(spark, folder, "search_requests"))
     return profiles.request_tag_demand(tagged, spark)
 

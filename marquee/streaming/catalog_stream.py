@@ -23,10 +23,12 @@ SEED_BATCH = -1
 
 
 def seed_partitioned_catalog(catalog: DataFrame, path: str) -> None:
+    """Write the starting catalog as the first partition of a streamed catalog table."""
     cat.seed_catalog(catalog, f"{path}/batch={SEED_BATCH}")
 
 
 def read_partitioned_catalog(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The streamed catalog table, optionally only the partitions of batches before ``before``."""
     df = spark.read.parquet(path)
     if before is not None:
         df = df.where(F.col("batch") < before)

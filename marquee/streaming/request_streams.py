@@ -41,6 +41,7 @@ def answer_stream(requests: DataFrame, catalog: DataFrame, out_dir: str, checkpo
 
 
 def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every answer the request stream has written."""
     return spark.read.parquet(out_dir).drop("batch_id")
 
 
@@ -84,6 +85,7 @@ def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_request_tag_demand(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Hourly demand per tag kept by a stream over the request log; returns the final counts."""
     run = run_dir or new_run_dir(spark, "stream_request_tag_demand")
     run_available(tag_demand_stream(table_stream(spark, folder, "search_requests"),
                                     f"{run}/demand", f"{run}/checkpoint"))
