@@ -55,6 +55,11 @@ def stream_search_requests(spark: SparkSession, folder: str, run_dir: str | None
         "request_id", "rank", "id", "title", "year", "rating", "match_count")
 
 
+def utc_hour(ts):
+    """The UTC hour a timestamp falls in, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def tag_demand_stream(requests: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     """Distinct live requests per (UTC hour requested, tag), kept up to date as requests arrive.
 
@@ -62,7 +67,7 @@ def tag_demand_stream(requests: DataFrame, out_dir: str, checkpoint: str, availa
     The state is one count per (hour, tag), bounded by hours x tags.
     """
     tagged = live_requests(requests).select(
-        F.date_trunc("hour", F.col("requested_at")).alias("window_start"),
+        utc_hour(F.col("requested_at")).alias("window_start"),
         F.explode(tagfn.repair_tags(F.col("tag_reply"))).alias("tag"))
     counts = tagged.groupBy("window_start", "tag").agg(F.count(F.lit(1)).cast("long").alias("requests"))
 

@@ -112,3 +112,19 @@ def test_catalog_stream_inserts_each_key_once(spark, odd, scratch):
     want_new = {k: v for k, v in first.items() if k not in existing}
     got_new = {(r.title, r.year): (float(r.rating), r.tag_mask) for r in got if r.id not in before}
     assert got_new == want_new
+
+
+def test_utc_hour_ignores_the_session_zone(spark):
+    df = spark.createDataFrame([("2026-06-01 10:59:59.999999",), ("2026-06-01 11:00:00",)], "t string") \
+        .select(F.to_timestamp("t").alias("t"))
+    utc = [r[0] for r in df.select(request_streams.utc_hour(F.col("t"))).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = [r[0] for r in df.select(
+            F.date_format(request_streams.utc_hour(F.col("t")), "yyyy-MM-dd HH:mm:ss", ).alias("h")).collect()]
+        local = [r[0] for r in df.select(F.unix_seconds(request_streams.utc_hour(F.col("t")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [int(u.timestamp()) for u in utc] == local
+    assert all(x % 3600 == 0 for x in local)
+    assert shifted[0] != shifted[1]
