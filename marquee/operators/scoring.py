@@ -45,7 +45,13 @@ def hot_key_rows(spark) -> int:
     return int(spark.conf.get("spark.marquee.hotKeyRows", str(HOT_KEY_ROWS)))
 
 
-def join_crew(titles: DataFrame, credits: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def credit_counts(credits: DataFrame) -> DataFrame:
+    """``tconst, _n``: credits per title. Partial aggregation collapses a hot title map-side."""
+    return credits.groupBy("tconst").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def join_crew(titles: DataFrame, credits: DataFrame, hot_rows: int | None = None,
+              per_key: DataFrame | None = None) -> DataFrame:
     """One row per (title row, credit row); a title without credits keeps one null-credit row.
 
     A few titles hold a large share of all credits. Credits are counted per
@@ -58,11 +64,12 @@ def join_crew(titles: DataFrame, credits: DataFrame, hot_rows: int | None = None
 
     An outer join cannot split a hot key of its inner side, so the join is
     inner, and titles without any credit are added from an anti-join against
-    the counted keys.
+    the counted keys. Pass ``per_key`` (from ``credit_counts``) to share the
+    count with other steps of the same plan.
     """
     limit = hot_rows if hot_rows is not None else hot_key_rows(titles.sparkSession)
     crew = credits.select(*CREW_COLUMNS)
-    per_key = crew.groupBy("tconst").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = credit_counts(credits) if per_key is None else per_key
     hot = F.broadcast(per_key.where(F.col("_n") > limit).select(
         "tconst", F.ceil(F.col("_n") / F.lit(limit)).cast("int").alias("_salts")))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in CREW_COLUMNS[1:]]), F.col("_salts")).cast("int")
@@ -103,7 +110,7 @@ def qualifying_movies(titles: DataFrame, ratings: DataFrame, title_type: str = "
     return filter_thresholds(join_ratings(movies, ratings), rating, votes)
 
 
-def credit_weighted_mean(qualifying: DataFrame, credits: DataFrame) -> Column:
+def credit_weighted_mean(qualifying: DataFrame, credits: DataFrame, per_title: DataFrame | None = None) -> Column:
     """Mean rating over credit rows, computed without the credit join.
 
     Each qualifying title row stands for max(1, credits) rows of the credit
@@ -111,7 +118,7 @@ def credit_weighted_mean(qualifying: DataFrame, credits: DataFrame) -> Column:
     counts come from a grouped count whose partial aggregation collapses hot
     titles before the shuffle.
     """
-    per_title = credits.groupBy("tconst").agg(F.count(F.lit(1)).alias("_n"))
+    per_title = credit_counts(credits) if per_title is None else per_title
     weights = qualifying.select("tconst", "averageRating").join(per_title, "tconst", "left") \
         .select(F.col("averageRating"), F.coalesce(F.col("_n"), F.lit(1)).cast("double").alias("_w"))
     return weights.agg(
@@ -121,7 +128,7 @@ def credit_weighted_mean(qualifying: DataFrame, credits: DataFrame) -> Column:
 
 def credit_mean_and_count(qualifying: DataFrame, credits: DataFrame) -> DataFrame:
     """One row: the mean rating over the credit rows and their number (0 and null when none)."""
-    per_title = credits.groupBy("tconst").agg(F.count(F.lit(1)).alias("_n"))
+    per_title = credit_counts(credits)
     weights = qualifying.select("tconst", "averageRating").join(per_title, "tconst", "left") \
         .select(F.col("averageRating"), F.coalesce(F.col("_n"), F.lit(1)).cast("long").alias("_w"))
     return weights.agg(
@@ -135,8 +142,9 @@ def score_top_rated(titles: DataFrame, ratings: DataFrame, credits: DataFrame,
                     votes: int = MIN_VOTES) -> DataFrame:
     """Weighted rating per credit row of the qualifying movies; C counts every credit row."""
     qualifying = qualifying_movies(titles, ratings, title_type, rating, votes)
-    c = credit_weighted_mean(qualifying, credits)
-    rows = join_crew(qualifying, credits)
+    per_title = credit_counts(credits)
+    c = credit_weighted_mean(qualifying, credits, per_title)
+    rows = join_crew(qualifying, credits, per_key=per_title)
     cols = BASIC_TITLES_COLUMNS + ["averageRating", "numVotes"] + CREW_COLUMNS[1:]
     return rows.select(*cols).withColumn("weightedRating", weighted_rating_expr(c, votes))
 
