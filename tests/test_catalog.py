@@ -142,3 +142,15 @@ def test_tag_titles_summaries(spark, odd):
             assert (r.summary, r.error) == (want[r.tconst], False)
         else:
             assert (r.summary, r.error) == (SENTINEL, True)
+
+
+def test_new_ids_avoid_existing_ids(spark, scratch):
+    # An existing row made up for the test holds exactly the id the new key would hash to.
+    new_key = spark.createDataFrame([("New", 1990)], "title string, year int")
+    clash_id = new_key.select(cat.key_id(F.col("title"), F.col("year"))).first()[0]
+    existing = spark.createDataFrame([(clash_id, "Old", 1980, decimal.Decimal("8.000"), 0)],
+                                     "id long, title string, year int, rating decimal(4,3), tag_mask long")
+    cands = spark.createDataFrame([("New", 1990, decimal.Decimal("7.000"), 5)],
+                                  "title string, year int, rating decimal(4,3), tag_mask long")
+    rows = cat.new_catalog_rows(existing, cands).collect()
+    assert len(rows) == 1 and rows[0].id != clash_id and rows[0].id >= 0
