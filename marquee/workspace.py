@@ -46,14 +46,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (pandas UDF stages) of this session.
+    """Make this package importable by the Python workers of a single-machine session.
 
-    Zips the package once per application and hands it to ``addPyFile``,
-    which distributes it to every executor.
+    On a cluster, ship the package with ``spark-submit --py-files marquee.zip``
+    (or ``spark.submit.pyFiles``); nothing is done here. In a local session
+    the package is zipped once per application and handed to ``addPyFile``,
+    so workers started from any folder can import it.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     import marquee
 
