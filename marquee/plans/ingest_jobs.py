@@ -57,7 +57,8 @@ def ingest(spark: SparkSession, manifest: list[ManifestEntry], out_dir: str) ->
         target = f"{out}/{entry.dataset}"
         # One task decompresses a gzip file; spread the narrow rows before the write.
         narrow = dump.select(*entry.columns).repartition(spark.sparkContext.defaultParallelism)
-        sinks.write_csv(narrow, target)
+        # A rerun replaces each dataset's output folder.
+        sinks.write_csv(narrow, target, mode="overwrite")
         written = sinks.read_csv(spark, target, narrow.schema).count()
         report.append((entry.dataset, written, ",".join(entry.columns)))
     return spark.createDataFrame(report, "dataset string, row_count bigint, column_list string")

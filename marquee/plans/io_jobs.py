@@ -21,19 +21,19 @@ BASIC_TITLES_SCHEMA = T.StructType([TITLE_BASICS[c] for c in ("tconst", "titleTy
 def sink_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The title projection written as CSV (replacing the folder), read back."""
     out = out_dir or new_run_dir(spark, "sink_csv")
-    sinks.write_csv(basic_titles(read_table(spark, folder, "title_basics")), out)
+    sinks.write_csv(basic_titles(read_table(spark, folder, "title_basics")), out, mode="overwrite")
     return sinks.read_csv(spark, out, BASIC_TITLES_SCHEMA)
 
 
 def sink_csv_single(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Ratings written as a folder with exactly one CSV file, read back."""
     out = out_dir or new_run_dir(spark, "sink_csv_single")
-    sinks.write_csv_single(read_table(spark, folder, "title_ratings"), out)
+    sinks.write_csv_single(read_table(spark, folder, "title_ratings"), out, mode="overwrite")
     return sinks.read_csv(spark, out, TITLE_RATINGS)
 
 
 def sink_jsonl(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Tagging replies written as JSON Lines with nulls kept, read back."""
     out = out_dir or new_run_dir(spark, "sink_jsonl")
-    sinks.write_jsonl(read_table(spark, folder, "tag_replies"), out)
+    sinks.write_jsonl(read_table(spark, folder, "tag_replies"), out, mode="overwrite")
     return delimited.read_jsonl(spark, out, TAG_REPLIES)
