@@ -56,8 +56,13 @@ def search_by_tags(catalog: DataFrame, tags=DEFAULT_QUERY_TAGS, k: int = DEFAULT
     """
     scored = with_match_count(catalog, tags).where(F.col("match_count") >= F.lit(min_matches))
     top = scored.orderBy(*hit_order()).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*hit_order())).cast("int"))
-    return ranked.select("rank", "id", "title", "year", "rating", "match_count")
+    # At most k rows remain: number them by sorting them as one small array.
+    keyed = top.select(F.struct((-F.col("match_count")).alias("_m"), (-F.col("rating")).alias("_r"),
+                                "title", "year", "id", "rating", "match_count").alias("h"))
+    hits = keyed.agg(F.array_sort(F.collect_list("h")).alias("hits"))
+    ranked = hits.select(F.posexplode("hits").alias("pos", "h"))
+    return ranked.select((F.col("pos") + 1).cast("int").alias("rank"), "h.id", "h.title", "h.year",
+                         "h.rating", "h.match_count")
 
 
 def request_tags(requests: DataFrame, reply_col: str = "tag_reply") -> DataFrame:
