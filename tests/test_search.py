@@ -172,3 +172,15 @@ def test_approximate_search_always_returns_full_counts(spark, odd):
     assert set(counts) == set(ks)
     assert all(counts[i] == min(ks[i], n_titles) for i in ks)
     assert out.select("request_id", "tconst").distinct().count() == out.count()
+
+
+def test_answers_table_groups_the_batch_hits(spark, odd):
+    answers = {r.request_id: r for r in search_jobs.answer_search_requests(spark, odd).collect()}
+    assert set(answers) == {r["request_id"] for r in live_requests(odd)}
+    batch = {}
+    for r in search_jobs.search_by_tags_batch(spark, odd).collect():
+        batch.setdefault(r.request_id, []).append((r["rank"], r.title, r.year, r.rating, r.match_count))
+    for rid, a in answers.items():
+        want = sorted(batch.get(rid, []))
+        assert a.n_hits == len(want)
+        assert [tuple(h) for h in a.hits] == want
