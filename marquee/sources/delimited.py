@@ -1,9 +1,10 @@
 """Readers for delimited dumps, CSV tables and JSON Lines.
 
 Dumps (``.tsv``, ``.tsv.gz``) are tab-separated with a header, ``\\N`` for
-null and no quoting, so a stray double quote in a title stays text. CSV
-tables use double-quote quoting with doubled inner quotes, and an empty
-field is null. Leading and trailing spaces are kept in both.
+null and no quoting, so a stray double quote in a title stays text; an empty
+field also reads as null. CSV tables use double-quote quoting with doubled
+inner quotes: an empty field is null and a quoted empty field ``""`` is an
+empty string. Leading and trailing spaces are kept in both.
 
 A gzip file cannot be split, so it is read by one task; callers that do
 heavy work on it should repartition afterwards.
@@ -12,18 +13,34 @@ heavy work on it should repartition afterwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DUMP_OPTIONS = {"sep": "\t", "header": "true", "nullValue": "\\N", "quote": "",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                 "mode": "FAILFAST"}
+# In CSV an unquoted empty field is null and a quoted one ("") is an empty string. With an empty null
+# marker Spark reads both as null, so quoted empties are read as this private-use marker and mapped back.
+EMPTY_MARK = "\ue000\ue001"
+
 CSV_OPTIONS = {"sep": ",", "header": "true", "quote": '"', "escape": '"', "nullValue": "",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "mode": "FAILFAST"}
+               "emptyValue": EMPTY_MARK, "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST"}
 
 DATA_SUFFIXES = (".csv", ".tsv")
 
 
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Turn the empty-string marker of CSV reads back into empty strings."""
+    cols = [F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields]
+    return df.select(*cols)
+
+
+def _is_csv(opts: dict[str, str]) -> bool:
+    return opts.get("sep") == ","
+
+
 def delimiter_options(path: str) -> dict[str, str]:
     """Reader options chosen by the name: ``.tsv`` (optionally gzipped) is a dump, else CSV."""
     name = path.rstrip("/").lower()
@@ -43,7 +60,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "false")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return restore_empty(df) if _is_csv(opts) else df
 
 
 def read_gzip(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -65,12 +83,13 @@ def read_directory(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     """
     parts = []
     for suffix in DATA_SUFFIXES:
-        df = (spark.read.options(**delimiter_options("x" + suffix))
+        opts = delimiter_options("x" + suffix)
+        df = (spark.read.options(**opts)
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*" + suffix)
               .schema(schema).csv(folder))
         if df.inputFiles():
-            parts.append(df)
+            parts.append(restore_empty(df) if _is_csv(opts) else df)
     if not parts:
         raise FileNotFoundError(f"no .csv or .tsv file under {folder}")
     out = parts[0]
@@ -81,7 +100,7 @@ def read_directory(spark: SparkSession, folder: str, schema: T.StructType) -> Da
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header and infer column types from the data (one extra pass)."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    return restore_empty(spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path))
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
