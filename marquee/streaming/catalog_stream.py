@@ -62,7 +62,9 @@ def catalog_load_stream(spark: SparkSession, replies: DataFrame, scored: DataFra
 def stream_load_catalog(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream the tagging log into a copy of the catalog; returns the catalog afterwards."""
     run = run_dir or new_run_dir(spark, "stream_load_catalog")
-    scored = scoring.score_titles(read_table(spark, folder, "title_basics"), read_table(spark, folder, "title_ratings"))
+    # Static side of every micro-batch: score once rather than once per batch.
+    scored = scoring.score_titles(read_table(spark, folder, "title_basics"),
+                                  read_table(spark, folder, "title_ratings")).checkpoint(eager=True)
     seed_partitioned_catalog(read_table(spark, folder, "movie_catalog"), f"{run}/catalog")
     run_available(catalog_load_stream(spark, table_stream(spark, folder, "tag_replies"), scored,
                                       f"{run}/catalog", f"{run}/rejects", f"{run}/checkpoint"))
