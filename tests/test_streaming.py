@@ -7,11 +7,9 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import scoring, search
-from marquee.plans import catalog_jobs
 from marquee.streaming import catalog_stream, request_streams
 from marquee.streaming.sources import log_stream, run_available
 from marquee.tables import read_table

@@ -7,8 +7,6 @@ import tempfile
 import uuid
 
 import numpy as np
-import pyarrow.parquet as pq
-import pytest
 
 from marquee.functions.vocab import SYNONYMS, VOCABULARY
 from marquee.operators import tagging
