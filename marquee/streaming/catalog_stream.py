@@ -50,7 +50,14 @@ def catalog_load_stream(spark: SparkSession, replies: DataFrame, scored: DataFra
             F.min(F.struct("replied_at", "tconst", "rating", "tag_mask")).alias("_c")) \
             .select("title", "year", "_c.rating", "_c.tag_mask")
         existing = read_partitioned_catalog(spark, catalog_path, before=batch_id)
-        new_rows = cat.new_catalog_rows(existing, first)
+
+        def stage(df: DataFrame, attempt: int) -> DataFrame:
+            # One folder per id attempt, replaced by every batch and hidden from catalog readers.
+            path = f"{catalog_path}/_stage/attempt={attempt}"
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+
+        new_rows = cat.new_catalog_rows(existing, first, stage)
         new_rows.write.mode("overwrite").parquet(f"{catalog_path}/batch={batch_id}")
         conformed.unpersist()
 
