@@ -91,6 +91,7 @@ def test_reload_adds_nothing(spark, small, scratch):
 
 
 def test_rounding_and_rejects(spark):
+    # Scored rows made up for the test, at the rounding and null edges.
     rows = [("t1", "A", 2000, 8.1235), ("t2", "B", 2000, 9.9995), ("t3", "C", None, 8.0),
             ("t4", None, 1999, 8.0), ("t5", "E", 2001, None), ("t6", "F", 2002, 9.9994999)]
     df = spark.createDataFrame(rows, "tconst string, primaryTitle string, startYear int, weightedRating double")
@@ -116,6 +117,7 @@ def test_dedup_keeps_lowest_tconst_with_exact_keys(spark):
 
 def test_insert_if_absent_is_idempotent_and_keeps_rows(spark, scratch):
     path = tempfile.mkdtemp(dir=scratch) + "/catalog"
+    # A catalog row and candidates made up for the test: one key present, two new.
     existing = spark.createDataFrame([(7, "Old", 1990, decimal.Decimal("8.000"), 3)],
                                      "id long, title string, year int, rating decimal(4,3), tag_mask long")
     cat.seed_catalog(existing, path)
