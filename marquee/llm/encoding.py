@@ -60,7 +60,7 @@ def safe_cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 _PLAIN_WORD = r"^ ?[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]+$"
 
 
-def _byte_alphabet() -> dict[int, int]:
+def byte_alphabet() -> dict[int, int]:
     """The printable character by which byte-level vocabularies spell each byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -79,7 +79,7 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.alphabet = _byte_alphabet()
+        self.alphabet = byte_alphabet()
         words = [" The", "the", "Stra\u00dfe", " \u00c9l\u00e8ve"]
         upper, small, spaced = self._library(["THE", "the", " the"])
         self.lower, self.spaced = upper == small, spaced != small
