@@ -242,7 +242,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows with a null id are kept."""
     held = find_items(docs, benchmark, id_col=id_col, **options).select("doc_id").distinct()
-    held = held.withColumnRenamed("doc_id", "held_id")
+    # The ids grow with the corpus, so they are never broadcast.
+    held = held.withColumnRenamed("doc_id", "held_id").hint("merge")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
     rows = rows.join(held, F.col("id") == F.col("held_id"), "left_anti")
     return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns])

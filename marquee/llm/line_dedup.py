@@ -58,8 +58,8 @@ def drop_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: in
     spread = staged(spread_lines(plain.where("site IS NOT NULL"), min_sites, min_words), "boilerplate")
     lost = (_lines(plain, min_words).join(spread, "line").where(~F.col("doc_id").eqNullSafe(F.col("first")))
             .groupBy("doc_id").agg(F.collect_set("line").alias("lost")))
-    # Written out, so that Spark knows its size and may split or broadcast the join.
-    lost = staged(lost, "lost-lines").select(F.col("doc_id").alias("lost_by"), "lost")
+    # These lists grow with the corpus, so they are never broadcast.
+    lost = lost.select(F.col("doc_id").alias("lost_by"), "lost").hint("merge")
     # The row travels as one column, so no name in it can clash.
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.join(lost, F.col("id").eqNullSafe(F.col("lost_by")), "left")
