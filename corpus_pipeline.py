@@ -38,7 +38,9 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
     groups = near_duplicates(docs, shingle=4, max_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    # The ids grow with the corpus, so they are never broadcast.
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct().hint("merge")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
