@@ -155,24 +155,21 @@ def _local_top_hits(reqs: pd.DataFrame, cat: dict) -> pd.DataFrame:
     })
 
 
-def search_by_tags_batch(masks: DataFrame, catalog: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
+def search_by_tags_batch(masks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Top-k catalog rows per request (``request_id, mask, k``), one row per hit, rank from 1.
 
-    Exact. A catalog under the broadcast bound is shipped to every executor
-    and the requests stream past it; a larger one is split into shards, each
-    (request block, shard) group keeps its own top k per request, and the
-    global top k is the top k of those local lists.
+    Exact. The catalog is split into shards, each (request block, shard) group
+    keeps its own top k per request, and the global top k is the top k of those
+    local lists.
     """
     reqs = masks.where(F.col("mask") != 0).select("request_id", "mask", "k")
     cat = catalog.select("id", "title", "year",
                          (F.col("rating") * 1000).cast("int").alias("rating_milli"), "tag_mask")
-    local, complete = score_all(reqs, "request_id", cat, "id", _ranked_catalog, _local_top_hits,
-                                _LOCAL_HITS, broadcast_rows)
-    if not complete:
-        order = hit_order("rating_milli")
-        local = local \
-            .withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)).cast("int")) \
-            .where(F.col("rank") <= F.col("k"))
+    local = score_all(reqs, "request_id", cat, "id", _ranked_catalog, _local_top_hits, _LOCAL_HITS)
+    order = hit_order("rating_milli")
+    local = local \
+        .withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)).cast("int")) \
+        .where(F.col("rank") <= F.col("k"))
     return local.select(
         "request_id", "rank", "id", "title", "year",
         (F.col("rating_milli").cast("decimal(10,0)") / 1000).cast("decimal(4,3)").alias("rating"),
@@ -204,15 +201,13 @@ def _local_overlap(reqs: pd.DataFrame, masks: np.ndarray) -> pd.DataFrame:
                          "matches": matches, "best": best})
 
 
-def overlap_summary(masks: DataFrame, catalog: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
+def overlap_summary(masks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per request with a non-zero mask: overlapping catalog rows and the most shared tags."""
     reqs = masks.where(F.col("mask") != 0).select("request_id", "mask")
     cat = catalog.select("id", "tag_mask")
-    local, complete = score_all(reqs, "request_id", cat, "id", _catalog_masks, _local_overlap,
-                                _OVERLAP, broadcast_rows)
-    if not complete:
-        local = local.groupBy("request_id", "mask").agg(
-            F.sum("matches").cast("long").alias("matches"), F.max("best").cast("int").alias("best"))
+    local = score_all(reqs, "request_id", cat, "id", _catalog_masks, _local_overlap, _OVERLAP)
+    local = local.groupBy("request_id", "mask").agg(
+        F.sum("matches").cast("long").alias("matches"), F.max("best").cast("int").alias("best"))
     return local.select("request_id", "mask", "matches", "best")
 
 

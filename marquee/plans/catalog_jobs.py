@@ -19,7 +19,7 @@ from marquee.functions.vocab import VOCABULARY
 from marquee.plans.scoring_jobs import SCORE_TITLES_SQL, SCORE_TOP_RATED_SCHEMA, score_top_rated_df
 from marquee.sources import delimited, sinks
 from marquee.tables import read_table
-from marquee.workspace import new_run_dir
+from marquee.workspace import finished, new_run_dir
 
 TAGGED_TITLES_SCHEMA = T.StructType([
     T.StructField("tconst", T.StringType()), T.StructField("titleType", T.StringType()),
@@ -84,7 +84,8 @@ def tag_scored_titles(spark: SparkSession, scored_csv: str, replies: DataFrame,
     scored = delimited.read_csv_inferred(spark, scored_csv)
     typed = scored.select(*[F.col(f.name).cast(f.dataType) for f in TAGGED_TITLES_SCHEMA.fields[:8]])
     tagged = tagging.summaries_from_replies(typed, replies)
-    sinks.write_jsonl(tagged, out_jsonl)
+    if not finished(spark, out_jsonl):
+        sinks.write_jsonl(tagged, out_jsonl, mode="append")
     return delimited.read_jsonl(spark, out_jsonl, TAGGED_TITLES_SCHEMA)
 
 
@@ -93,7 +94,9 @@ def tag_titles(spark: SparkSession, folder: str, run_dir: str | None = None) ->
     run = run_dir or new_run_dir(spark, "tag_titles")
     titles, ratings = read_table(spark, folder, "title_basics"), read_table(spark, folder, "title_ratings")
     replies = read_table(spark, folder, "tag_replies")
-    sinks.write_csv(scoring.score_titles(titles, ratings), f"{run}/scored")
+    # Steps that an earlier attempt of the same run has finished are not repeated.
+    if not finished(spark, f"{run}/scored"):
+        sinks.write_csv(scoring.score_titles(titles, ratings), f"{run}/scored", mode="append")
     return tag_scored_titles(spark, f"{run}/scored", replies, f"{run}/tagged")
 
 
@@ -108,33 +111,45 @@ def load_tagged(spark: SparkSession, tagged: DataFrame, catalog_path: str, rejec
     """Conform, reject, deduplicate and insert tagged rows; returns the catalog afterwards."""
     conformed = cat.conform_catalog(masked_rows(tagged, repair), keep=("tag_mask",))
     conformed = conformed.checkpoint(eager=True)
-    cat.rejected(conformed).select("tconst", "title", "year", "reject_reason") \
-        .write.mode("append").parquet(rejects_path)
+    if not finished(spark, rejects_path):
+        cat.rejected(conformed).select("tconst", "title", "year", "reject_reason") \
+            .write.mode("append").parquet(rejects_path)
     return cat.insert_if_absent(spark, catalog_path, cat.catalog_candidates(conformed))
 
 
-def start_catalog(spark: SparkSession, folder: str, run: str) -> str:
-    """Seed this run's catalog table with the existing catalog; returns its path."""
-    path = f"{run}/catalog"
-    cat.seed_catalog(read_table(spark, folder, "movie_catalog"), path)
+def start_catalog(spark: SparkSession, folder: str, run: str, catalog_path: str | None = None) -> str:
+    """The catalog table to load into, by default this run's own; seeded from ``folder`` only when it is new."""
+    path = catalog_path or f"{run}/catalog"
+    if not finished(spark, path):
+        cat.seed_catalog(read_table(spark, folder, "movie_catalog"), path)
     return path
 
 
-def load_catalog(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Tagged titles (from JSON Lines) into the catalog: parsed tags, no synonym mapping."""
+def load_catalog(spark: SparkSession, folder: str, run_dir: str | None = None,
+                 catalog_path: str | None = None) -> DataFrame:
+    """Tagged titles (from JSON Lines) into the catalog: parsed tags, no synonym mapping.
+
+    ``catalog_path`` names a catalog that lasts between runs. Calling again with
+    the ``run_dir`` of a stopped or finished run goes on from there and adds no row twice.
+    """
     run = run_dir or new_run_dir(spark, "load_catalog")
     tag_titles(spark, folder, run)
     tagged = delimited.read_jsonl(spark, f"{run}/tagged", TAGGED_TITLES_SCHEMA)
-    catalog_path = start_catalog(spark, folder, run)
+    catalog_path = start_catalog(spark, folder, run, catalog_path)
     return load_tagged(spark, tagged, catalog_path, f"{run}/rejects", repair=False)
 
 
-def build_catalog(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Raw dumps and tagging replies to the updated catalog, with tags repaired before encoding."""
+def build_catalog(spark: SparkSession, folder: str, run_dir: str | None = None,
+                  catalog_path: str | None = None) -> DataFrame:
+    """Raw dumps and tagging replies to the updated catalog, with tags repaired before encoding.
+
+    ``catalog_path`` names a catalog that lasts between runs. Calling again with
+    the ``run_dir`` of a stopped or finished run goes on from there and adds no row twice.
+    """
     run = run_dir or new_run_dir(spark, "build_catalog")
     tag_titles(spark, folder, run)
     tagged = delimited.read_jsonl(spark, f"{run}/tagged", TAGGED_TITLES_SCHEMA)
-    catalog_path = start_catalog(spark, folder, run)
+    catalog_path = start_catalog(spark, folder, run, catalog_path)
     return load_tagged(spark, tagged, catalog_path, f"{run}/rejects", repair=True)
 
 

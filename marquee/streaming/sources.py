@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.tables import SCHEMAS
+from marquee.tables import SCHEMAS, table_path
+from marquee.workspace import hadoop_status
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of one table: ``<name>.parquet`` itself, or the Parquet files of a
-    folder named ``<name>`` that a log writer keeps appending to. Files are taken oldest first."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(folder))
+    """Stream the files of the table ``<name>.parquet``: its part files, oldest first, or the one file that it is."""
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(folder, name)
+    status = hadoop_status(spark, path)
+    if status is not None and status.isDirectory():
+        return stream.parquet(path)
+    # Spark streams folders only, so a single file is picked out of its folder by name.
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def log_stream(spark: SparkSession, log_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:

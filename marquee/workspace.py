@@ -42,6 +42,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_status(spark: SparkSession, path: str):
+    """What the file system that holds ``path`` says of it, or None if nothing is there."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.getFileStatus(target) if system.exists(target) else None
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to the folder ``path`` has completed."""
+    return hadoop_status(spark, f"{path}/_SUCCESS") is not None
+
+
 _SHIPPED: set[str] = set()
 
 

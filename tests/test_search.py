@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.vocab import VOCABULARY, mask_of
+from marquee.operators.blocks import grid_shape
 from marquee.operators import search, vector
 from marquee.plans import search_jobs, tag_jobs
 from tests.test_tags import py_repair
@@ -36,17 +37,8 @@ def brute_hits(catalog, mask, k):
     return [(rank + 1, c["id"], m) for rank, (m, c) in enumerate(scored[:k])]
 
 
-@pytest.fixture(params=["broadcast", "grid"])
-def layout(request, spark):
-    """Run a test with the candidates broadcast, and again with the block grid forced."""
-    if request.param == "grid":
-        spark.conf.set("spark.marquee.broadcastRows", "0")
-    yield request.param
-    spark.conf.unset("spark.marquee.broadcastRows")
-
-
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_batch_search_equals_brute_force(spark, data_dir, scale, layout):
+def test_batch_search_equals_brute_force(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     catalog = load(folder, "movie_catalog")
     want = []
@@ -59,7 +51,7 @@ def test_batch_search_equals_brute_force(spark, data_dir, scale, layout):
     assert sorted(got) == sorted(want)
 
 
-def test_batch_equals_single_search(spark, medium, layout):
+def test_batch_equals_single_search(spark, medium):
     catalog = spark.read.parquet(os.path.join(medium, "movie_catalog.parquet"))
     tags = ["tense", "gritty", "dialogue-heavy", "multi-layered", "violence"]
     masks = spark.createDataFrame([(1, mask_of(tags), 5)], "request_id long, mask long, k int")
@@ -78,7 +70,7 @@ def test_single_search_edges(spark, medium):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_overlap_reports_equal_brute_force(spark, data_dir, scale, layout):
+def test_overlap_reports_equal_brute_force(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     catalog = load(folder, "movie_catalog")
     union = 0
@@ -135,7 +127,7 @@ def _exact_vector_hits(folder):
     return want
 
 
-def test_vector_search_equals_brute_force(spark, odd, layout):
+def test_vector_search_equals_brute_force(spark, odd):
     want = _exact_vector_hits(odd)
     got = {}
     for r in search_jobs.search_by_vector(spark, odd).orderBy("request_id", "rank").collect():
@@ -184,3 +176,14 @@ def test_answers_table_groups_the_batch_hits(spark, odd):
         want = sorted(batch.get(rid, []))
         assert a.n_hits == len(want)
         assert [tuple(h) for h in a.hits] == want
+
+
+def test_scoring_uses_many_tasks(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    hits = search_jobs.search_by_tags_batch(spark, folder)
+    hits.write.format("noop").mode("overwrite").save()
+    requests, catalog = 12_000, spark.read.parquet(os.path.join(folder, "movie_catalog.parquet")).count()
+    blocks, shards = grid_shape(requests, catalog, spark.sparkContext.defaultParallelism)
+    assert blocks * shards >= spark.sparkContext.defaultParallelism
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "Broadcast" not in plan.split("FlatMapCoGroups")[-1]
