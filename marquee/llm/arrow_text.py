@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 #: Text bytes that a Python stage works on at once; bounds its memory whatever the batch size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+#: The same for stages with a cost for each slice, which keep little besides the text.
+WIDE_SLICE_BYTES = 6 << 20
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marquee.llm.arrow_text import bytes_and_ends, distinct_pieces, id_and_text, ranges, text_slices
+from marquee.llm.arrow_text import WIDE_SLICE_BYTES, bytes_and_ends, distinct_pieces, id_and_text, ranges, text_slices
 from marquee.tables import read_table
 from marquee.workspace import ship_package
 
@@ -225,7 +225,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
             continue
 
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, limit=WIDE_SLICE_BYTES):
                 number, distinct, upto = words_of(batch.column("text"))
                 own = pc.fill_null(pc.index_in(distinct, value_set=index.vocabulary), -1).to_numpy().astype(np.int64)
                 for doc, item, edits, end in index.find(own[number], upto):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marquee.llm.arrow_text import id_and_text, ranges, text_slices
+from marquee.llm.arrow_text import WIDE_SLICE_BYTES, id_and_text, ranges, text_slices
 from marquee.llm.encoding import piece_encoder
 from marquee.llm.staging import staged
 from marquee.llm.token_files import with_end
@@ -91,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, tokens: int) -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, encoder = TaskContext.get().partitionId() << 33, piece_encoder(tokenizer)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=WIDE_SLICE_BYTES):
             ids, counts = with_end(*encoder.encode(batch.column("text")), end_id)
             pieces = -(-counts // tokens)
             number = ranges(np.zeros(len(counts), np.int64), pieces)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from marquee.llm.arrow_text import id_and_text, ranges, text_slices
+from marquee.llm.arrow_text import WIDE_SLICE_BYTES, id_and_text, ranges, text_slices
 from marquee.llm.encoding import piece_encoder
 from marquee.tables import read_table
 from marquee.workspace import new_run_dir, ship_package
@@ -79,7 +79,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start, encoder = TaskContext.get().partitionId(), 0, piece_encoder(tokenizer)
         bits = max(1, max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length())
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=WIDE_SLICE_BYTES):
             ids, counts = with_end(*encoder.encode(batch.column("text")), end_id)
             doc_ids, upto, at = batch.column("doc_id"), np.append(0, np.cumsum(counts)), 0
             while at < len(counts):
