@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from marquee.llm.arrow_text import bytes_and_ends, text_slices
+from marquee.llm.arrow_text import text_slices
 from marquee.tables import read_table
 from marquee.workspace import ship_package
 

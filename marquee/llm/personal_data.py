@@ -97,7 +97,7 @@ KINDS = (
     Kind("ssn", "-", _spans(_SSN), lambda s: True, 0.3, _words("ssn", "social security", "tax")),
 )
 
-_HAS_DIGITS = re.compile("[0-9]{2}")
+_HAS_DIGITS = re.compile("[0-9]")
 
 
 def find_spans(text: str, min_score: float = 0.6) -> list[tuple[int, int, str, float]]:

@@ -13,7 +13,7 @@ BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[
 #: Made up for the test.
 TEXTS = ["", "a@b a@b.c@d.e.f x@y..z q@-.-", "@a.b a@@b.c", "1.2.3.4.5.6.7.8 256.1.1.1 01.002.3.255 1.2.3", "x4111 1111-1111 1111 4111111111111112",
          "+1 (132) 555-1352. +12 +1234567890123456 ++49 30 1234567-", "é 4111111111111111@mail.example.com", "1" * 5000, "a" * 5000 + "@",
-         "9.9.9." + "0" * 5000 + "7", "+1 " + "(" * 500]
+         "9.9.9." + "0" * 5000 + "7", "+1 " + "(" * 500, "4" + " 1" * 15, "4" + "-1" * 15, "+1 3 2 5 5 5 1 3 5 2"]
 
 
 def _plain(text):
