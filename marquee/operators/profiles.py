@@ -55,6 +55,16 @@ def duplicate_title_keys(titles: DataFrame, title_type: str = "movie") -> DataFr
         F.min("tconst").alias("kept"))
 
 
+def person_credit_counts(credits: DataFrame) -> DataFrame:
+    """Credits per person and the distinct titles they are on; repeated rows count as credits.
+
+    Credits are summed per person and title first, so a person credited on
+    very many rows is spread over tasks until only one row per title is left.
+    """
+    per_title = credits.where(F.col("nconst").isNotNull()).groupBy("nconst", "tconst").agg(F.count(F.lit(1)).alias("_n"))
+    return per_title.groupBy("nconst").agg(F.sum("_n").alias("credits"), F.count("tconst").alias("titles"))
+
+
 def vocabulary_table(spark, vocabulary=VOCABULARY) -> DataFrame:
     """``idx, tag`` for the vocabulary, as a small literal table."""
     return spark.createDataFrame([(i, t) for i, t in enumerate(vocabulary)], "idx int, tag string")

@@ -64,6 +64,11 @@ def validate_title_dumps(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.validate_title_dumps(t["title_basics"], t["title_ratings"], t["title_principals"], t["title_crew"])
 
 
+def person_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits and distinct titles per person, to find those credited on very many titles before scoring."""
+    return profiles.person_credit_counts(read_table(spark, folder, "title_principals"))
+
+
 def catalog_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog movies carrying each vocabulary tag, all 52 tags listed."""
     return profiles.catalog_tag_counts(read_table(spark, folder, "movie_catalog"))
@@ -231,6 +236,11 @@ VALIDATE_TITLE_DUMPS_SQL = "\nUNION ALL\n".join([
     _profile_sql("title_basics", True), _profile_sql("title_ratings", False),
     _profile_sql("title_principals", False), _profile_sql("title_crew", False)])
 
+PERSON_CREDIT_COUNTS_SQL = """
+SELECT nconst, count(*) AS credits, count(DISTINCT tconst) AS titles
+FROM title_principals WHERE nconst IS NOT NULL GROUP BY nconst
+"""
+
 CATALOG_TAG_COUNTS_SQL = f"""
 WITH vocab(idx, tag) AS (VALUES {_VOCAB_VALUES})
 SELECT v.idx, v.tag, count(c.id) AS movies
