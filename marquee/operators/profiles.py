@@ -44,27 +44,33 @@ def validate_title_dumps(titles: DataFrame, ratings: DataFrame, credits: DataFra
 def duplicate_title_keys(titles: DataFrame, title_type: str = "movie") -> DataFrame:
     """(title, year) keys that several distinct movies share, with the tconst that the catalog keeps."""
     movies = titles.where((F.col("titleType") == title_type) & F.col("startYear").isNotNull())
-    distinct = movies.select(F.col("primaryTitle").alias("title"), F.col("startYear").alias("year"), "tconst") \
-        .distinct()
-    shared = distinct.groupBy("title", "year").agg(F.count(F.lit(1)).alias("n_titles")) \
-        .where(F.col("n_titles") >= 2)
-    members = distinct.join(shared, ["title", "year"], "left_semi")
-    return members.groupBy("title", "year").agg(
-        F.count(F.lit(1)).cast("long").alias("n_titles"),
-        F.array_sort(F.collect_list("tconst")).alias("tconsts"),
-        F.min("tconst").alias("kept"))
+    tconsts = F.array_sort(F.collect_set("tconst"))
+    keys = movies.groupBy(F.col("primaryTitle").alias("title"), F.col("startYear").alias("year")).agg(tconsts.alias("tconsts"))
+    return keys.where(F.size("tconsts") >= 2).select(
+        "title", "year", F.size("tconsts").cast("long").alias("n_titles"), "tconsts", F.element_at("tconsts", 1).alias("kept"))
 
 
 def person_credit_counts(credits: DataFrame) -> DataFrame:
-    """Credits per person and the distinct titles they are on; repeated rows count as credits.
+    """Credits per person and the distinct titles they are on; repeated rows of a credit count once.
 
-    Credits are summed per person and title first, so a person credited on
+    Credits are counted per person and title first, so a person credited on
     very many rows is spread over tasks until only one row per title is left.
     """
-    per_title = credits.where(F.col("nconst").isNotNull()).groupBy("nconst", "tconst").agg(F.count(F.lit(1)).alias("_n"))
+    once = credits.where(F.col("nconst").isNotNull()).select("nconst", "tconst", "ordering").distinct()
+    per_title = once.groupBy("nconst", "tconst").agg(F.count(F.lit(1)).alias("_n"))
     return per_title.groupBy("nconst").agg(F.sum("_n").alias("credits"), F.count("tconst").alias("titles"))
 
 
+def top_rated_people(scored: DataFrame, credits: DataFrame) -> DataFrame:
+    """Per person and kind of credit: the distinct ``scored`` movies and their mean weighted rating."""
+    named = credits.where(F.col("nconst").isNotNull()).select("nconst", "category", "tconst")
+    once = named.join(scored.select("tconst", "weightedRating"), "tconst").distinct()
+    rating = F.col("weightedRating")
+    # The sum's rounding must not carry the mean of equal ratings past them.
+    mean = F.greatest(F.min(rating), F.least(F.max(rating), F.avg(rating)))
+    return once.groupBy("nconst", "category").agg(F.count(F.lit(1)).alias("movies"), mean.alias("mean_rating"))
+
+
 def vocabulary_table(spark, vocabulary=VOCABULARY) -> DataFrame:
     """``idx, tag`` for the vocabulary, as a small literal table."""
     return spark.createDataFrame([(i, t) for i, t in enumerate(vocabulary)], "idx int, tag string")

@@ -69,6 +69,12 @@ def person_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.person_credit_counts(read_table(spark, folder, "title_principals"))
 
 
+def top_rated_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Who stands behind the top-rated movies: movies and mean weighted rating per person and kind of credit."""
+    titles, ratings = read_table(spark, folder, "title_basics"), read_table(spark, folder, "title_ratings")
+    return profiles.top_rated_people(scoring.score_titles(titles, ratings), read_table(spark, folder, "title_principals"))
+
+
 def catalog_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog movies carrying each vocabulary tag, all 52 tags listed."""
     return profiles.catalog_tag_counts(read_table(spark, folder, "movie_catalog"))
@@ -238,7 +244,14 @@ VALIDATE_TITLE_DUMPS_SQL = "\nUNION ALL\n".join([
 
 PERSON_CREDIT_COUNTS_SQL = """
 SELECT nconst, count(*) AS credits, count(DISTINCT tconst) AS titles
-FROM title_principals WHERE nconst IS NOT NULL GROUP BY nconst
+FROM (SELECT DISTINCT nconst, tconst, ordering FROM title_principals WHERE nconst IS NOT NULL) GROUP BY nconst
+"""
+
+TOP_RATED_PEOPLE_SQL = f"""
+WITH s AS ({SCORE_TITLES_SQL}),
+c AS (SELECT DISTINCT nconst, category, tconst FROM title_principals WHERE nconst IS NOT NULL)
+SELECT c.nconst, c.category, count(*) AS movies, avg(s.weightedRating) AS mean_rating
+FROM c JOIN s ON c.tconst = s.tconst GROUP BY c.nconst, c.category
 """
 
 CATALOG_TAG_COUNTS_SQL = f"""
