@@ -36,11 +36,16 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """The document with the smallest id of every group of near duplicates.
+
+    Rows that are equal in every column become one. Different rows with one id
+    go only if none of them is to stay; rows without an id stay.
+    """
     groups = near_duplicates(docs, shingle=4, max_bits=4)
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id"))
     # The ids grow with the corpus, so they are never broadcast.
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct().hint("merge")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    lost = groups.groupBy("doc_id").agg(stays.alias("stays")).where("NOT stays").select("doc_id").hint("merge")
+    return docs.join(lost, "doc_id", "left_anti").select(docs.columns).distinct()
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
