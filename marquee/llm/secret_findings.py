@@ -17,8 +17,13 @@ from pyspark.sql import DataFrame, functions as F
 
 from marquee.llm.arrow_text import id_and_text
 
-#: A candidate: a whole run of 16 or more key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*+[0-9])[A-Za-z0-9_+/=.-]{16,}+"
+#: ``=`` ends a name; only where no value follows is it the padding of a key.
+_PADDING_ENDS = r"(?!\.?[A-Za-z0-9_+/=-])"
+#: A candidate: a whole run of 16 or more key characters, padding included, with a digit among them.
+CANDIDATE = (r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]*+[0-9])(?:[A-Za-z0-9_+/.-]{16,}+(?:={1,2}+" + _PADDING_ENDS + ")?+"
+             r"|[A-Za-z0-9_+/.-]{15}+={1,2}+" + _PADDING_ENDS + "|[A-Za-z0-9_+/.-]{14}+==" + _PADDING_ENDS + ")")
+#: What stands between a name and its value, if the name is itself long enough for a candidate.
+_ASSIGNS = r"""^["'\]]*\s*[:=]"""
 #: Words that name a secret when they stand before it, and words that name something harmless.
 SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|private.?key|credential|bearer|auth)"
 HARMLESS_WORDS = r"(?i)(checksum|digest|sha-?\d*\b|md5|commit|revision|etag|uuid|build|example|path|file|version|hash)"
@@ -34,10 +39,16 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     docs = id_and_text(docs, id_col, text_col)
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(CANDIDATE))
     # What lies between the candidates of a line holds their neighbouring words.
-    found = lines.select("doc_id", F.split("line", CANDIDATE).alias("between"), F.posexplode(
-        F.regexp_extract_all("line", F.lit(f"({CANDIDATE})"), F.lit(1))).alias("number", "candidate"))
-    return found.select("doc_id", F.expr("right(between[number], 32)").alias("before"), "candidate",
-                        F.expr("left(between[number + 1], 16)").alias("after"))
+    found = lines.select("doc_id", F.split("line", CANDIDATE).alias("between"),
+                         F.regexp_extract_all("line", F.lit(f"({CANDIDATE})"), F.lit(1)).alias("keys"))
+
+    def in_context(key: F.Column, number: F.Column) -> F.Column:
+        between = F.get("between", number)
+        name = F.when(between.rlike(_ASSIGNS), F.get("keys", number - 1))
+        return F.struct(F.right(F.concat(F.coalesce(name, F.lit("")), between), F.lit(32)).alias("before"), key.alias("candidate"),
+                        F.left(F.get("between", number + 1), F.lit(16)).alias("after"))
+
+    return found.select("doc_id", F.inline(F.transform("keys", in_context)))
 
 
 def described(found: DataFrame) -> DataFrame:
