@@ -29,9 +29,28 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
+#: Characters of an account number by the country code it starts with.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
+
+
+def _iban_rest(length: int) -> re.Pattern:
+    """What follows country code and check digits in a number of ``length`` characters, in groups of four or without spaces."""
+    groups, last = divmod(length - 4, 4)
+    return re.compile(rf"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (rf" ?[A-Z0-9]{{{last}}}" if last else "") + r"\b")
+
+
+_IBAN_RESTS = {country: _iban_rest(length) for country, length in _IBAN_LENGTHS.items()}
+#: For countries without a known length.
+_ANY_IBAN_REST = re.compile(r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost addresses: a run of local-part characters, ``@`` and a dotted domain."""
@@ -56,6 +75,18 @@ def mod_97(account: str) -> bool:
     return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers as long as their country makes them, whatever words or numbers follow."""
+    start = _IBAN_START.search(text)
+    while start:
+        rest = _IBAN_RESTS.get(start[0][:2], _ANY_IBAN_REST).match(text, start.end())
+        end = start.end()
+        if rest and mod_97(text[start.start():rest.end()]):
+            end = rest.end()
+            yield start.start(), end
+        start = _IBAN_START.search(text, end)
+
+
 def _digits(span: str) -> str:
     return "".join(c for c in span if "0" <= c <= "9")
 
@@ -93,7 +124,7 @@ KINDS = (
     Kind("card", "", _spans(_CARD), _is_card, 0.7, _words("card", "visa", "mastercard", "credit", "debit", "payment")),
     Kind("phone", "+", _spans(_PHONE), lambda s: 10 <= len(_digits(s)) <= 15, 0.7,
          _words("phone", "tel", "telephone", "call", "fax", "mobile")),
-    Kind("iban", "", _spans(_IBAN), mod_97, 0.9, _words("iban", "account", "bank", "bic")),
+    Kind("iban", "", ibans, lambda s: True, 0.9, _words("iban", "account", "bank", "bic")),
     Kind("ssn", "-", _spans(_SSN), lambda s: True, 0.3, _words("ssn", "social security", "tax")),
 )
 

@@ -51,6 +51,16 @@ def test_checksums_and_context():
     assert find_spans("card 4111111111111111")[0][3] > find_spans("item 4111111111111111")[0][3]
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Published sample numbers, not accounts.
+    for iban in ("BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874",
+                 "DE89 3704 0044 0532 0130 00", "BE68539007547034"):
+        for after in ("", " BIC GEBABEBB", " EUR", " 12", " CODE 1", " and"):
+            assert [s[:2] for s in find_spans(iban + after) if s[2] == "iban"] == [(0, len(iban))], iban + after
+        assert len([s for s in find_spans(f"{iban} {iban}") if s[2] == "iban"]) == 2
+        assert not [s for s in find_spans(iban + "0") if s[2] == "iban"]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, "x"), (1, "a@b.c", "x"), (1, "a@b.c", "x")], "doc_id long, text string, spans string")
     assert [len(r.spans) for r in personal_data(docs).collect()] == [0, 1, 1]
