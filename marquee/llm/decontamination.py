@@ -32,6 +32,8 @@ ITEMS_AT_ONCE = 20_000
 MIN_WORDS = 8
 #: Embedded positions that one comparison samples.
 SAMPLED = 3
+#: Repetitions of the LSH beyond which its tables would fill a worker's memory.
+MOST_REPETITIONS = 4096
 
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[b for b in range(128) if not chr(b).isalnum()]] = False
@@ -120,7 +122,13 @@ class ItemIndex:
         coins = rng.integers(1, 2 ** 63, (512, 2 * size), np.int64) | 1
         sampled = np.stack([rng.permutation(2 * size) < SAMPLED for _ in coins])
         found, n = np.zeros(len(test), bool), 0
-        while found.mean() < self.recall and n < len(coins):
+        while found.mean() < self.recall:
+            if n == MOST_REPETITIONS:
+                raise ValueError(f"items of {size} to {int(self.sizes[members].max())} words are found at a recall of {found.mean():.3f}, "
+                                 f"not {self.recall}; ask for a higher similarity")
+            if n == len(coins):
+                coins = np.append(coins, rng.integers(1, 2 ** 63, coins.shape, np.int64) | 1, axis=0)
+                sampled = np.append(sampled, np.stack([rng.permutation(2 * size) < SAMPLED for _ in sampled]), axis=0)
             n += 8
             own = self.sketch(self.padded[members, :size], coins[n - 8:n], sampled[n - 8:n])
             found |= (self.sketch(edited, coins[n - 8:n], sampled[n - 8:n]) == own[:, test]).any(axis=0)
