@@ -9,7 +9,7 @@ are found at the wanted recall. An exact edit distance decides on every candidat
 
 An item within the permitted edits shares most of its neighbouring word pairs
 with its window, so windows with fewer known pairs than that are left out first;
-no match is lost by it.
+no match is lost by it. Items too short for edits are found word for word.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from marquee.workspace import ship_package
 
 #: Items that are looked for in one pass over the documents; more take more passes.
 ITEMS_AT_ONCE = 20_000
-#: Words that an item must have. Shorter ones occur by chance.
+#: Words that an item must have to be found with edits. Shorter ones must occur as they are.
 MIN_WORDS = 8
 #: Embedded positions that one comparison samples.
 SAMPLED = 3
@@ -41,16 +41,36 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def _dense_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First bytes of characters in scripts without spaces, the bytes after these characters, and the bytes of their punctuation."""
+    wide = np.flatnonzero(data >= 0xE0)
+    lead, second, third = (data[np.minimum(wide + k, len(data) - 1)].astype(np.int64) for k in range(3))
+    code = np.where(lead < 0xF0, (lead & 15) << 12 | (second & 63) << 6 | third & 63, 0)
+
+    def within(*blocks: tuple[int, int]) -> np.ndarray:
+        return np.any([(code >= a) & (code < b) for a, b in blocks], axis=0)
+
+    # Thai to Tibetan, Myanmar, Khmer, kana and Chinese characters, and those beyond 16 bits.
+    dense = within((0xE00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3021, 0xA000), (0x3005, 0x3008)) | (lead == 0xF0) & (second >= 0xA0)
+    marks = wide[within((0x3000, 0x3005), (0x3008, 0x3021), (0xFF01, 0xFF10), (0xFF1A, 0xFF21))]
+    return wide[dense], wide[dense] + 3 + (lead[dense] == 0xF0), (marks[:, None] + np.arange(3)).ravel()
+
+
 def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Each word's number among the distinct words, those, and how many words the texts have up to each end.
 
     A word is a run of ASCII letters and digits and of any longer characters, with A-Z lower-cased.
+    In scripts without spaces each character is a word.
     """
     data, ends = bytes_and_ends(texts)
     if not len(data):
         return np.empty(0, np.int64), pa.array([], pa.binary()), np.zeros(len(texts), np.int64)
     word = _WORD_BYTE[data]
+    dense, after, marks = _dense_characters(data)
+    word[marks] = False
     change = np.append(True, word[1:] != word[:-1])
+    change[dense] = True
+    change[after[after < len(data)]] = True
     begins = np.append(0, ends[:-1])
     change[begins[begins < len(data)]] = True
     starts = np.flatnonzero(change)
@@ -200,13 +220,50 @@ class ItemIndex:
                     yield doc_[good], item_[good], distance[good], (place[:, 0] + end - first[doc_])[good]
 
 
-def item_index(items: list[tuple[int, str]], similarity: float, recall: float) -> ItemIndex | None:
-    """An index of the items (id, text) that are long enough; None if there is none."""
+class ShortItems:
+    """Items found word for word, by a tree of their words."""
+
+    def __init__(self, ids: np.ndarray, items: list[np.ndarray], vocabulary: pa.Array) -> None:
+        self.ids, self.vocabulary = ids, vocabulary
+        self.sizes = np.array([len(i) for i in items], np.int64)
+        node = np.zeros(len(items), np.int64)
+        #: For each depth: known (node above, word) pairs, and the items that end there, sorted by node.
+        self.levels = []
+        for k in range(int(self.sizes.max())):
+            more = np.flatnonzero(self.sizes > k)
+            pairs = node[more] * len(vocabulary) + np.array([items[i][k] for i in more], np.int64)
+            known, node[more] = np.unique(pairs, return_inverse=True)
+            done = np.flatnonzero(self.sizes == k + 1)
+            done = done[np.argsort(node[done], kind="stable")]
+            self.levels.append((known, done, node[done]))
+
+    def find(self, words: np.ndarray, upto: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Text number, item number, edits (none), and the word at which the first match ends, as ``ItemIndex.find``."""
+        first = np.append(0, upto[:-1])
+        at = np.flatnonzero(words >= 0)
+        text = np.searchsorted(upto, at, side="right")
+        node = np.zeros(len(at), np.int64)
+        for known, done, nodes in self.levels:
+            inside = np.flatnonzero(at < upto[text])
+            inside = inside[words[at[inside]] >= 0]
+            at, text, pair = at[inside], text[inside], node[inside] * len(self.vocabulary) + words[at[inside]]
+            node = np.minimum(np.searchsorted(known, pair), len(known) - 1)
+            held = known[node] == pair
+            at, text, node = at[held] + 1, text[held], node[held]
+            low, high = (np.searchsorted(nodes, node, side) for side in ("left", "right"))
+            row, item = np.repeat(np.arange(len(node)), high - low), done[ranges(low, high - low)]
+            _, one = np.unique(text[row] * len(self.ids) + item, return_index=True)
+            row, item = row[one], item[one]
+            yield text[row], item, np.zeros(len(row), np.int64), at[row] - first[text[row]]
+
+
+def item_indexes(items: list[tuple[int, str]], similarity: float, recall: float) -> list[ItemIndex | ShortItems]:
+    """Indexes of the items (id, text): of those long enough for edits, and of the shorter ones; none for items without words."""
     words, distinct, upto = words_of(pa.array([t for _, t in items], pa.string()))
-    parts = [(i, w) for (i, _), w in zip(items, np.split(words, upto[:-1])) if len(w) >= MIN_WORDS]
-    if not parts:
-        return None
-    return ItemIndex(np.array([i for i, _ in parts]), [w for _, w in parts], distinct, similarity, recall)
+    parts = [(i, w) for (i, _), w in zip(items, np.split(words, upto[:-1])) if len(w)]
+    long, short = [p for p in parts if len(p[1]) >= MIN_WORDS], [p for p in parts if len(p[1]) < MIN_WORDS]
+    found = [ItemIndex(np.array([i for i, _ in long]), [w for _, w in long], distinct, similarity, recall)] if long else []
+    return found + ([ShortItems(np.array([i for i, _ in short]), [w for _, w in short], distinct)] if short else [])
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.995, id_col: str = "doc_id",
@@ -215,8 +272,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     """Benchmark items that documents hold: doc_id, item_id, edits, n_words and end_word of the best match.
 
     An item of n words matches a stretch of text within n * (1 - similarity)
-    word edits. Null texts match nothing, nor do items below ``MIN_WORDS``
-    words. Rows that repeat an id count as one document; empty tables give no
+    word edits, or as it is if it has fewer than ``MIN_WORDS`` words. Null
+    texts match nothing, nor do items without words. Rows that repeat an id count as one document; empty tables give no
     rows; other columns are ignored. The items are read in passes of about
     ``items_at_once``, so what each worker holds is bounded.
     """
@@ -228,19 +285,20 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     found = spark.createDataFrame([], fields)
     for k in range(passes):
         chosen = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).distinct().orderBy("item_id", "text")
-        index = item_index([tuple(r) for r in chosen.collect()], similarity, recall)
-        if index is None:
+        indexes = item_indexes([tuple(r) for r in chosen.collect()], similarity, recall)
+        if not indexes:
             continue
 
-        def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], indexes: list[ItemIndex | ShortItems] = indexes) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, limit=WIDE_SLICE_BYTES):
                 number, distinct, upto = words_of(batch.column("text"))
-                own = pc.fill_null(pc.index_in(distinct, value_set=index.vocabulary), -1).to_numpy().astype(np.int64)
-                for doc, item, edits, end in index.find(own[number], upto):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(doc)), pa.array(index.ids[item]), pa.array(edits, pa.int32()),
-                         pa.array(index.sizes[item], pa.int32()), pa.array(end, pa.int64())],
-                        names=["doc_id", "item_id", "edits", "n_words", "end_word"])
+                own = pc.fill_null(pc.index_in(distinct, value_set=indexes[0].vocabulary), -1).to_numpy().astype(np.int64)
+                for index in indexes:
+                    for doc, item, edits, end in index.find(own[number], upto):
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column("doc_id").take(pa.array(doc)), pa.array(index.ids[item]), pa.array(edits, pa.int32()),
+                             pa.array(index.sizes[item], pa.int32()), pa.array(end, pa.int64())],
+                            names=["doc_id", "item_id", "edits", "n_words", "end_word"])
 
         found = found.unionAll(id_and_text(docs, id_col, text_col).mapInArrow(search, fields))
     best = F.min(F.struct("edits", "end_word", "n_words")).alias("best")
