@@ -21,6 +21,10 @@ from marquee.llm.arrow_text import bytes_and_ends, distinct_pieces, ranges
 
 #: Distinct pieces that a worker remembers; about 200 bytes each. Beyond it, it starts anew.
 REMEMBERED = 600_000
+#: Bytes of the longest piece worth remembering. Longer ones hardly come again, and whole texts without spaces are among them.
+LONG_PIECE = 64
+#: Batches of a worker in which one text's ids are compared with the library's.
+CHECKED_TEXTS = 16
 
 _SPACE, _LETTER, _MARK, _QUOTE = 1, 2, 4, 8
 _KIND = np.zeros(256, np.uint8)
@@ -85,7 +89,7 @@ class PieceEncoder:
         self.lower, self.spaced = upper == small, spaced != small
         # Plain words may skip the library's slow text handling if its model then gives the same ids.
         self.direct = self._words(words) == self._library(words)
-        self.checked = False
+        self.unchecked = CHECKED_TEXTS
         self._forget()
 
     def _forget(self) -> None:
@@ -97,6 +101,8 @@ class PieceEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _words(self, words: list[str]) -> list[list[int]]:
+        if not words:
+            return []
         text = "\0".join(words)
         text = text.lower() if self.lower else text
         text = text if self.spaced else text.replace(" ", "")
@@ -104,16 +110,22 @@ class PieceEncoder:
         tokenize = self.model.tokenize
         return [[t.id for t in tokenize(w)] for w in spelled]
 
-    def _learn(self, fresh: pa.Array) -> None:
-        text = fresh.cast(pa.string())
+    def _encode_distinct(self, pieces: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The pieces in the order that suits the library, the number of ids of each, and all ids joined."""
+        text = pieces.cast(pa.string())
         plain = pc.match_substring_regex(text, _PLAIN_WORD if self.direct else "^$")
         first = self._words(text.filter(plain).to_pylist()) if self.direct else []
         ids = first + self._library(text.filter(pc.invert(plain)).to_pylist())
-        fresh = pa.concat_arrays([fresh.filter(plain), fresh.filter(pc.invert(plain))])
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
+        pieces = pa.concat_arrays([pieces.filter(plain), pieces.filter(pc.invert(plain))])
+        if len(ids) != len(pieces):
+            raise ValueError("the tokenizer did not answer every piece")
+        return pieces, np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(itertools.chain.from_iterable(ids), np.uint32)
+
+    def _learn(self, fresh: pa.Array) -> None:
+        fresh, length, ids = self._encode_distinct(fresh)
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
-        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.uint32)])
+        self.ids = np.concatenate([self.ids, ids])
         self.known = pa.concat_arrays([self.known, fresh])
 
     def _plain(self, text: str) -> np.ndarray:
@@ -144,23 +156,30 @@ class PieceEncoder:
             return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
         starts = safe_cuts(data, ends)
         number, distinct = distinct_pieces(data, starts)
-        if len(self.known) + len(distinct) > REMEMBERED:
+        long = pc.greater(pc.binary_length(distinct), LONG_PIECE)
+        short = distinct.filter(pc.invert(long))
+        if len(self.known) + len(short) > REMEMBERED:
             self._forget()
-        fresh = distinct.filter(pc.invert(pc.is_in(distinct, value_set=self.known)))
+        fresh = short.filter(pc.invert(pc.is_in(short, value_set=self.known)))
         if len(fresh):
             self._learn(fresh)
-        slot = pc.index_in(distinct, value_set=self.known).to_numpy()[number]
-        lengths = self.length[slot]
-        ids = self.ids[ranges(self.start[slot], lengths)]
+        start, length, pool, known = self.start, self.length, self.ids, self.known
+        if len(short) < len(distinct):
+            pieces, more, ids = self._encode_distinct(distinct.filter(long))
+            start = np.concatenate([start, len(pool) + np.cumsum(more) - more])
+            length, pool, known = np.concatenate([length, more]), np.concatenate([pool, ids]), pa.concat_arrays([known, pieces])
+        slot = pc.index_in(distinct, value_set=known).to_numpy()[number]
+        lengths = length[slot]
+        ids = pool[ranges(start[slot], lengths)]
         upto = np.append(0, np.cumsum(lengths))
         counts = np.diff(upto[np.searchsorted(starts, np.append(0, ends))])
-        if not self.checked:
+        if self.unchecked:
             # The cuts suit pre-tokenizers that part words from punctuation; another kind fails here.
             at = int(np.argmax(counts > 0))
             begin = int(counts[:at].sum())
             if not np.array_equal(self._plain(texts[at].as_py()), ids[begin:begin + int(counts[at])]):
                 raise ValueError("this tokenizer joins words across white space or punctuation")
-            self.checked = True
+            self.unchecked -= 1
         return ids, counts
 
 

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,13 +28,32 @@ def _library(name, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_library(spark, odd, name):
-    import pyarrow as pa
-
     texts = HARD + [r.text or "" for r in spark.read.parquet(os.path.join(odd, "documents.parquet")).limit(300).collect()]
     ids, counts = PieceEncoder(os.path.join(TOKENIZERS, name)).encode(pa.array(texts))
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == _library(name, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_batches_without_plain_words(name):
+    """Each batch brings new pieces of one kind only, some of them in a worker that has seen others."""
+    encoder = PieceEncoder(os.path.join(TOKENIZERS, name))
+    for text in ["中文中文中", "12345", "hello there", "hello 12345", "中文 hello", "...", "hello there 777 !?"]:
+        ids, counts = encoder.encode(pa.array([text]))
+        assert ids.tolist() == _library(name, [text])[0] and counts.tolist() == [len(ids)]
+
+
+def test_long_pieces_are_not_remembered():
+    """Made-up texts without spaces: the memory that stays between batches does not grow with them."""
+    encoder = PieceEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    rng = np.random.default_rng(3)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FA5, 3000))) for _ in range(200)]
+    for k in range(0, 200, 20):
+        ids, counts = encoder.encode(pa.array(texts[k:k + 20]))
+        assert len(counts) == 20 and counts.sum() == len(ids)
+    assert encoder.known.nbytes + encoder.ids.nbytes < 1 << 16
+    assert ids[-counts[-1]:].tolist() == _library("byte_bpe_50k.json", texts[-1:])[0]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 31, 32])
 def test_pack_round_trip_and_random_access(bits):
     ids = np.random.default_rng(bits).integers(0, 2 ** bits, 1000, np.uint64).astype(np.uint32)
