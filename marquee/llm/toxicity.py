@@ -36,14 +36,14 @@ from marquee.workspace import ship_package
 GAP_WEIGHT = 0.5
 PLACES = list(itertools.combinations(range(1, 6), 3))
 #: Likenesses are raised to this power, so that a sentence's many slightly similar words do not add up to one that is close.
-SHARPNESS = 3
+SHARPNESS = 1
 LANDMARKS = 200
 #: Different texts that hold a landmark, at least.
 LANDMARK_TEXTS = 5
 #: Standard errors by which a landmark's share of toxic texts differs from its share of others, at least.
 SURENESS = 4.0
 #: Landmarks may be alike up to this; closer ones tell nothing new.
-LANDMARK_LIKENESS = 0.8
+LANDMARK_LIKENESS = 0.6
 #: Words longer than this are seen through windows of half the length, each overlapping the next by half.
 LONG_WORD = 32
 #: Words of a sentence at most; a longer one goes on as another.
