@@ -14,7 +14,8 @@ from marquee.functions.vocab import SYNONYMS, VOCABULARY, check_vocabulary, tag_
 # Unicode white space as Python's str.isspace sees it: Java's Unicode \s plus the
 # four information separators U+001C..U+001F.
 _WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP = r"(?U)^" + _WS + r"+|" + _WS + r"+\z"
+# A run is looked at once, from its start, and never given back: linear in the text.
+_STRIP = r"(?U)^" + _WS + r"++|(?<!" + _WS + r")" + _WS + r"++\z"
 _NOT_BLANK = r"(?U)[^\s\x{1c}-\x{1f}]"
 
 

@@ -19,7 +19,7 @@ from marquee.functions.vocab import VOCABULARY
 from marquee.plans.scoring_jobs import SCORE_TITLES_SQL, SCORE_TOP_RATED_SCHEMA, score_top_rated_df
 from marquee.sources import delimited, sinks
 from marquee.tables import read_table
-from marquee.workspace import finished, new_run_dir
+from marquee.workspace import new_run_dir, write_once
 
 TAGGED_TITLES_SCHEMA = T.StructType([
     T.StructField("tconst", T.StringType()), T.StructField("titleType", T.StringType()),
@@ -95,8 +95,7 @@ def tag_scored_titles(spark: SparkSession, scored_csv: str, replies: DataFrame,
     scored = delimited.read_csv_inferred(spark, scored_csv)
     typed = scored.select(*[F.col(f.name).cast(f.dataType) for f in TAGGED_TITLES_SCHEMA.fields[:8]])
     tagged = tagging.summaries_from_replies(typed, replies)
-    if not finished(spark, out_jsonl):
-        sinks.write_jsonl(tagged, out_jsonl, mode="append")
+    write_once(spark, out_jsonl, lambda path: sinks.write_jsonl(tagged, path))
     return delimited.read_jsonl(spark, out_jsonl, TAGGED_TITLES_SCHEMA)
 
 
@@ -106,8 +105,7 @@ def tag_titles(spark: SparkSession, folder: str, run_dir: str | None = None) ->
     titles, ratings = read_table(spark, folder, "title_basics"), read_table(spark, folder, "title_ratings")
     replies = read_table(spark, folder, "tag_replies")
     # Steps that an earlier attempt of the same run has finished are not repeated.
-    if not finished(spark, f"{run}/scored"):
-        sinks.write_csv(scoring.score_titles(titles, ratings), f"{run}/scored", mode="append")
+    write_once(spark, f"{run}/scored", lambda path: sinks.write_csv(scoring.score_titles(titles, ratings), path))
     return tag_scored_titles(spark, f"{run}/scored", replies, f"{run}/tagged")
 
 
@@ -122,18 +120,15 @@ def load_tagged(spark: SparkSession, tagged: DataFrame, catalog_path: str, rejec
     """Conform, reject, deduplicate and insert tagged rows; returns the catalog afterwards."""
     conformed = cat.conform_catalog(masked_rows(tagged, repair), keep=("tag_mask",))
     conformed = conformed.checkpoint(eager=True)
-    if not finished(spark, rejects_path):
-        cat.rejected(conformed).select("tconst", "title", "year", "reject_reason") \
-            .write.mode("append").parquet(rejects_path)
+    rejects = cat.rejected(conformed).select("tconst", "title", "year", "reject_reason")
+    write_once(spark, rejects_path, rejects.write.parquet)
     return cat.insert_if_absent(spark, catalog_path, cat.catalog_candidates(conformed))
 
 
 def start_catalog(spark: SparkSession, folder: str, run: str, catalog_path: str | None = None) -> str:
-    """The catalog table to load into, by default this run's own; seeded from ``folder`` only when it is new."""
-    path = catalog_path or f"{run}/catalog"
-    if not finished(spark, path):
-        cat.seed_catalog(read_table(spark, folder, "movie_catalog"), path)
-    return path
+    """The catalog table to load into, by default this run's own; seeded from ``folder`` only when there is none yet."""
+    return write_once(spark, catalog_path or f"{run}/catalog",
+                      lambda path: cat.seed_catalog(read_table(spark, folder, "movie_catalog"), path))
 
 
 def load_catalog(spark: SparkSession, folder: str, run_dir: str | None = None,
@@ -174,12 +169,15 @@ def insert_if_absent(spark: SparkSession, folder: str, run_dir: str | None = Non
 
 
 def catalog_chain_with_crew(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Score with the credit join, tag every credit row, load: credit copies collapse at load."""
+    """Score with the credit join, tag every credit row, load: credit copies collapse at load.
+
+    Calling again with the ``run_dir`` of a stopped or finished run goes on from there.
+    """
     run = run_dir or new_run_dir(spark, "catalog_chain_with_crew")
-    sinks.write_csv_single(score_top_rated_df(spark, folder), f"{run}/scored")
+    write_once(spark, f"{run}/scored", lambda path: sinks.write_csv_single(score_top_rated_df(spark, folder), path))
     scored = sinks.read_csv(spark, f"{run}/scored", SCORE_TOP_RATED_SCHEMA)
     tagged = tagging.summaries_from_replies(scored, read_table(spark, folder, "tag_replies"))
-    sinks.write_jsonl(tagged, f"{run}/tagged")
+    write_once(spark, f"{run}/tagged", lambda path: sinks.write_jsonl(tagged, path))
     tagged = delimited.read_jsonl(spark, f"{run}/tagged", TAGGED_CREDITS_SCHEMA)
     catalog_path = start_catalog(spark, folder, run)
     return load_tagged(spark, tagged, catalog_path, f"{run}/rejects", repair=False)

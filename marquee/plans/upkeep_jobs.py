@@ -10,7 +10,7 @@ from marquee.operators import catalog as cat
 from marquee.operators import scoring, tagging
 from marquee.plans.catalog_jobs import CONFORM_CATALOG_SQL, masked_rows, start_catalog
 from marquee.tables import read_table
-from marquee.workspace import finished, new_run_dir
+from marquee.workspace import new_run_dir, write_once
 
 #: Tags that make a title's tag list usable.
 MIN_TAGS = 5
@@ -58,10 +58,8 @@ def catalog_load_report(spark: SparkSession, folder: str, run_dir: str | None =
     """
     run = run_dir or new_run_dir(spark, "catalog_load_report")
     catalog_path = start_catalog(spark, folder, run, catalog_path)
-    if not finished(spark, f"{run}/load_log"):
-        daily_load_log(_scored(spark, folder), read_table(spark, folder, "tag_replies"),
-                       cat.read_catalog(spark, catalog_path)).write.mode("append").parquet(f"{run}/load_log")
-    log = spark.read.parquet(f"{run}/load_log")
+    loads = daily_load_log(_scored(spark, folder), read_table(spark, folder, "tag_replies"), cat.read_catalog(spark, catalog_path))
+    log = spark.read.parquet(write_once(spark, f"{run}/load_log", loads.write.parquet))
     cat.insert_if_absent(spark, catalog_path, log.where(F.col("outcome") == "inserted"))
     counts = [F.count_if(F.col("outcome") == name).alias(name)
               for name in ("inserted", "skipped", "null_year", "rating_out_of_range")]

@@ -17,7 +17,7 @@ from marquee.operators import catalog as cat
 from marquee.operators import scoring
 from marquee.streaming.sources import run_available, table_stream
 from marquee.tables import MOVIE_CATALOG, read_table
-from marquee.workspace import finished, new_run_dir
+from marquee.workspace import new_run_dir, write_once
 
 SEED_BATCH = -1
 
@@ -72,8 +72,7 @@ def stream_load_catalog(spark: SparkSession, folder: str, run_dir: str | None =
     # Static side of every micro-batch: score once rather than once per batch.
     scored = scoring.score_titles(read_table(spark, folder, "title_basics"),
                                   read_table(spark, folder, "title_ratings")).checkpoint(eager=True)
-    if not finished(spark, f"{run}/catalog/batch={SEED_BATCH}"):
-        seed_partitioned_catalog(read_table(spark, folder, "movie_catalog"), f"{run}/catalog")
+    write_once(spark, f"{run}/catalog", lambda path: seed_partitioned_catalog(read_table(spark, folder, "movie_catalog"), path))
     run_available(catalog_load_stream(spark, table_stream(spark, folder, "tag_replies"), scored,
                                       f"{run}/catalog", f"{run}/rejects", f"{run}/checkpoint"))
     return read_partitioned_catalog(spark, f"{run}/catalog")

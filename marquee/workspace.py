@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +55,25 @@ def finished(spark: SparkSession, path: str) -> bool:
     return hadoop_status(spark, f"{path}/_SUCCESS") is not None
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill the folder ``path``, unless an earlier attempt has done so.
+
+    It writes to another name, and the whole folder then gets its own by a
+    rename. So a folder of this name is always complete, whenever the job was
+    stopped and whether or not the store keeps ``_SUCCESS`` files. One job may
+    write to a path at a time.
+    """
+    status = hadoop_status(spark, path)
+    if status is None:
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        attempt = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+        write(attempt)
+        source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
+        if not target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).rename(source, target):
+            raise OSError(f"could not rename {attempt} to {path}")
+    return path
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -135,3 +136,10 @@ def test_tag_jobs_match_python(spark, data_dir, scale):
 
     want_norm = sorted((r["tconst"], r["pass"], repr(py_norm(r["reply"]))) for r in replies)
     assert sorted((r.tconst, r["pass"], repr(r.tags)) for r in normalized) == want_norm
+
+
+def test_white_space_is_stripped_in_linear_time(spark):
+    gap = " " * 100_000
+    start = time.perf_counter()
+    row = spark.range(1).select(tagfn.strip_ws(F.lit(f"\t a{gap}b\u3000\n")).alias("s")).first()
+    assert row.s == f"a{gap}b" and time.perf_counter() - start < 5
