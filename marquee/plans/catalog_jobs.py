@@ -14,12 +14,12 @@ from pyspark.sql import types as T
 
 from marquee.functions import tags as tagfn
 from marquee.operators import catalog as cat
-from marquee.operators import profiles, scoring, tagging
+from marquee.operators import people, profiles, scoring, tagging
 from marquee.functions.vocab import VOCABULARY
 from marquee.plans.scoring_jobs import SCORE_TITLES_SQL, SCORE_TOP_RATED_SCHEMA, score_top_rated_df
 from marquee.sources import delimited, sinks
 from marquee.tables import read_table
-from marquee.workspace import new_run_dir, write_once
+from marquee.workspace import new_run_dir, work_root, write_once
 
 TAGGED_TITLES_SCHEMA = T.StructType([
     T.StructField("tconst", T.StringType()), T.StructField("titleType", T.StringType()),
@@ -75,6 +75,13 @@ def top_rated_people(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.top_rated_people(scoring.score_titles(titles, ratings), read_table(spark, folder, "title_principals"))
 
 
+def repeat_collaborators(spark: SparkSession, folder: str) -> DataFrame:
+    """The teams behind the top-rated movies: every two people who made more than one of them together."""
+    work_root(spark)
+    titles, ratings = read_table(spark, folder, "title_basics"), read_table(spark, folder, "title_ratings")
+    return people.repeat_collaborators(scoring.score_titles(titles, ratings), read_table(spark, folder, "title_principals"))
+
+
 def catalog_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog movies carrying each vocabulary tag, all 52 tags listed."""
     return profiles.catalog_tag_counts(read_table(spark, folder, "movie_catalog"))
@@ -252,6 +259,13 @@ SELECT c.nconst, c.category, count(*) AS movies, avg(s.weightedRating) AS mean_r
 FROM c JOIN s ON c.tconst = s.tconst GROUP BY c.nconst, c.category
 """
 
+REPEAT_COLLABORATORS_SQL = f"""
+WITH s AS ({SCORE_TITLES_SQL}),
+c AS (SELECT DISTINCT p.nconst, p.tconst, s.weightedRating FROM title_principals p JOIN s ON p.tconst = s.tconst)
+SELECT a.nconst AS person_a, b.nconst AS person_b, count(*) AS movies, avg(a.weightedRating) AS mean_rating
+FROM c a JOIN c b ON a.tconst = b.tconst AND a.nconst < b.nconst GROUP BY a.nconst, b.nconst HAVING count(*) > 1
+"""
+
 CATALOG_TAG_COUNTS_SQL = f"""
 WITH vocab(idx, tag) AS (VALUES {_VOCAB_VALUES})
 SELECT v.idx, v.tag, count(c.id) AS movies

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions import tags as tagfn
 from marquee.operators import catalog as cat
-from marquee.operators import scoring, tagging
+from marquee.operators import scoring, suggestions, tagging, vector
 from marquee.plans.catalog_jobs import CONFORM_CATALOG_SQL, masked_rows, start_catalog
+from marquee.plans.scoring_jobs import SCORE_TITLES_SQL
 from marquee.tables import read_table
 from marquee.workspace import new_run_dir, write_once
 
@@ -95,8 +96,44 @@ def tagging_backlog(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("reason").isNotNull())
 
 
+def audit_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog movies that the current dumps no longer support, and why; loads only ever insert."""
+    return cat.unsupported(read_table(spark, folder, "movie_catalog"), _scored(spark, folder),
+                           read_table(spark, folder, "title_basics"), read_table(spark, folder, "title_ratings"))
+
+
+def suggest_synonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the tagging model outside the vocabulary, each with the tag that its own repairs put in their place."""
+    return suggestions.suggest_synonyms(read_table(spark, folder, "tag_replies"))
+
+
+def suggest_missing_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags for the titles of the tagging backlog, from the most similar titles that have a usable list."""
+    run = new_run_dir(spark, "suggest_missing_tags")
+    vectors = vector.title_vectors(read_table(spark, folder, "title_embeddings"))
+    # The backlog is needed twice, and its titles keep the numbers they are written with.
+    tagging_backlog(spark, folder).select("tconst", F.monotonically_increasing_id().alias("request_id")).write.parquet(f"{run}/backlog")
+    backlog = spark.read.parquet(f"{run}/backlog")
+    usable = _scored(spark, folder).select("tconst").join(backlog, "tconst", "left_anti")
+    tagged = tagging.summaries_from_replies(usable, read_table(spark, folder, "tag_replies")).join(vectors, "tconst")
+    return suggestions.suggest_tags(backlog.join(vectors.withColumnRenamed("emb", "vec"), "tconst"),
+                                    tagged.select("tconst", "emb", tagfn.repair_tags("summary").alias("tags")))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
+AUDIT_CATALOG_SQL = f"""
+WITH s AS ({SCORE_TITLES_SQL}),
+m AS (
+  SELECT primaryTitle AS title, startYear AS year, bool_or(tconst IN (SELECT tconst FROM title_ratings)) AS rated
+  FROM title_basics WHERE titleType = 'movie' GROUP BY ALL
+)
+SELECT c.id, c.title, c.year, c.rating,
+       CASE WHEN m.rated IS NULL THEN 'not_in_dump' WHEN NOT m.rated THEN 'not_rated' ELSE 'below_thresholds' END AS reason
+FROM movie_catalog c LEFT JOIN m ON m.title = c.title AND m.year = c.year
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.primaryTitle = c.title AND s.startYear = c.year)
+"""
+
 CATALOG_LOAD_REPORT_SQL = f"""
 WITH c AS ({CONFORM_CATALOG_SQL}),
 d AS (SELECT DISTINCT tconst, CAST(replied_at AS DATE) AS run_date FROM tag_replies WHERE pass = 2 AND error IS NULL),
