@@ -10,7 +10,9 @@ judged by its worst sentences.
 
 Labels belong to texts, of which a toxic one may have many harmless sentences.
 So training goes in rounds: the machine learns from the worst sentence of every
-text, as the machine of the round before sees it.
+text, as the machine of the round before sees it. Each text is learned twice,
+as it is and with a letter changed in every longer word, so that insults are
+also known in the forms that slip past a word list.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import functools
 import itertools
 import unicodedata
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -36,14 +39,14 @@ from marquee.workspace import ship_package
 GAP_WEIGHT = 0.5
 PLACES = list(itertools.combinations(range(1, 6), 3))
 #: Likenesses are raised to this power, so that a sentence's many slightly similar words do not add up to one that is close.
-SHARPNESS = 1
+SHARPNESS = 2
 LANDMARKS = 200
 #: Different texts that hold a landmark, at least.
 LANDMARK_TEXTS = 5
 #: Standard errors by which a landmark's share of toxic texts differs from its share of others, at least.
 SURENESS = 4.0
 #: Landmarks may be alike up to this; closer ones tell nothing new.
-LANDMARK_LIKENESS = 0.6
+LANDMARK_LIKENESS = 0.8
 #: Words longer than this are seen through windows of half the length, each overlapping the next by half.
 LONG_WORD = 32
 #: Words of a sentence at most; a longer one goes on as another.
@@ -121,6 +124,20 @@ def words_in(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndar
     return number, distinct, begins, owner[begins]
 
 
+def altered(words: pa.Array, seed: int = 0) -> pa.Array:
+    """Words (UTF-32) of five letters or more with an inner letter left out, doubled, swapped with the next or followed by an x."""
+    out = []
+    for word in words.to_pylist():
+        letters = len(word) // 4
+        if letters >= 5:
+            way, place = zlib.crc32(word, seed) % 4, zlib.crc32(word, seed + 1) % (letters - 2) + 1
+            before, letter, after = word[:4 * place], word[4 * place:4 * place + 4], word[4 * place + 4:]
+            changed = (b"", letter * 2, after[:4] + letter, letter + "x".encode("utf-32-le"))[way]
+            word = before + changed + (after[4:] if way == 2 else after)
+        out.append(word)
+    return pa.array(out, pa.binary())
+
+
 class StringKernel:
     """Likeness of words to landmarks: the cosine of their weighted four-character subsequences.
 
@@ -200,10 +217,10 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "kernel"}
 
-    def worst_sentences(self, texts: pa.Array, with_likeness: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    def worst_sentences(self, texts: pa.Array, with_likeness: bool = False, alter: int | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """The margins of each text's ``JUDGED`` worst sentences, and the summed likenesses of the very worst if asked for.
 
-        A text with fewer sentences is filled up with empty ones.
+        A text with fewer sentences is filled up with empty ones. ``alter`` first changes a letter in every longer word; its value chooses which.
         """
         margin = np.full((len(texts), JUDGED), self.offset)
         likeness = np.zeros((len(texts), len(self.landmarks))) if with_likeness else None
@@ -212,6 +229,8 @@ class ToxicityModel:
         number, distinct, begins, owner = words_in(texts)
         if not len(number):
             return margin, likeness
+        if alter is not None:
+            distinct = altered(distinct, alter)
         chunks = range(0, len(distinct), WORDS_AT_ONCE)
         value = np.concatenate([self.kernel.likeness(distinct.slice(k, WORDS_AT_ONCE)) @ self.weights for k in chunks])
         sentence = np.add.reduceat(value[number], begins) + self.offset
@@ -345,15 +364,17 @@ def fit_probability(margins: np.ndarray, labels: np.ndarray, ridge: float = 1e-3
 
 
 def _worst(rows: DataFrame, model: ToxicityModel, onto: np.ndarray | None) -> DataFrame:
-    """label and features of each text's worst sentence: its coordinates, or just the margins if ``onto`` is None."""
+    """label and features of each text's worst sentence, as it is and altered: its coordinates, or just the margins if ``onto`` is None."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            margin, likeness = model.worst_sentences(batch.column("text"), onto is not None)
-            features = margin if onto is None else likeness @ onto
-            offsets = np.arange(0, features.size + 1, features.shape[1], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(features.reshape(-1)))], names=["label", "features"])
+            # Each slice changes its words in another way, so an insult is learned in many forms.
+            for alter in (None, zlib.crc32(batch.column("text")[0].as_py().encode())):
+                margin, likeness = model.worst_sentences(batch.column("text"), onto is not None, alter)
+                features = margin if onto is None else likeness @ onto
+                offsets = np.arange(0, features.size + 1, features.shape[1], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("label"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(features.reshape(-1)))], names=["label", "features"])
 
     return rows.mapInArrow(describe, "label long, features array<double>")
 
