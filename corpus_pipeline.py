@@ -32,7 +32,8 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that ten or more sources share; a document that had nothing else goes."""
-    return drop_spread_lines(docs).where(F.col("text").rlike(r"\S"))
+    # Written first: a filter on texts that are still to be put together would put them together twice.
+    return staged(drop_spread_lines(docs), "cleaned-texts").where(F.col("text").rlike(r"\S"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -118,7 +118,11 @@ def near_links(prints: DataFrame, max_bits: int, blocks: int = BLOCKS, bucket_ro
 
     Not every close pair gets a link of its own, but any two close
     fingerprints are connected, at a number of links linear in the rows.
+    ``max_bits`` must be even: only then do shared neighbours tell which members
+    of a large bucket are close.
     """
+    if max_bits % 2:
+        raise ValueError("the number of bits that may differ must be even")
     masks = F.array(*[F.lit(_signed(m)) for m in block_masks(max_bits, blocks)])
     keyed = prints.select("fingerprint", F.posexplode(F.transform(masks, lambda m: m.bitwiseAND(F.col("fingerprint")))))
     keyed = keyed.withColumnRenamed("col", "bits")
@@ -156,8 +160,6 @@ def near_links(prints: DataFrame, max_bits: int, blocks: int = BLOCKS, bucket_ro
     # two with one are that close. So each links to the smallest that shares a neighbour: linear in the rows.
     flips = [sum(1 << b for b in chosen) for n in range(max_bits // 2 + 1)
              for chosen in itertools.combinations(range(64), n)]
-    if max_bits % 2:
-        raise ValueError("buckets this large can be linked only for an even number of differing bits")
     crowd = keyed.join(large, ["pos", "bits"], "left_semi").select("fingerprint").distinct()
     masks = F.array(*[F.lit(_signed(m)) for m in flips])
     around = crowd.select("fingerprint", F.explode(F.transform(masks, lambda m: m.bitwiseXOR(F.col("fingerprint")))).alias("near"))

@@ -81,3 +81,10 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.component_id) for r in near_duplicates(docs).collect())
     assert got == [(0, None), (2, 2), (2, 2), (3, 2)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 50_000])
+def test_odd_distances_are_refused_at_any_size(spark, bucket_rows):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d f")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="even"):
+        near_duplicates(docs, max_bits=3, bucket_rows=bucket_rows)
