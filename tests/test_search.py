@@ -187,3 +187,16 @@ def test_scoring_uses_many_tasks(spark, data_dir):
     assert blocks * shards >= spark.sparkContext.defaultParallelism
     plan = hits._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and "Broadcast" not in plan.split("FlatMapCoGroups")[-1]
+
+
+def test_few_titles_are_scored_in_double_precision():
+    rng = np.random.default_rng(1)
+    titles, requests = (rng.standard_normal((n, 8)) for n in (20_000, 50))
+    # Copies: the best titles of a request tie.
+    titles[10_000:] = titles[:10_000]
+    unit, q = (vector._unit_rows(x, np.linalg.norm(x, axis=1)) for x in (titles, requests))
+    row, col = vector._near(q, unit, 7)
+    assert len(row) < 50 * 40
+    exact = requests @ titles.T / np.outer(np.linalg.norm(requests, axis=1), np.linalg.norm(titles, axis=1))
+    for r in range(50):
+        assert set(np.argsort(-exact[r], kind="stable")[:7]) <= set(col[row == r])
