@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from marquee.functions import tags as tagfn
 from marquee.functions.vocab import DEFAULT_QUERY_TAGS, VOCABULARY, mask_of
 from marquee.operators.blocks import row_chunks, score_all
+from marquee.workspace import work_root
 
 DEFAULT_K = 5
 
@@ -82,98 +83,123 @@ def request_masks(requests: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
         "request_id", "mask", F.coalesce(F.col("k"), F.lit(default_k)).cast("int").alias("k"))
 
 
-_LOCAL_HITS = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("rating_milli", T.IntegerType()),
-    T.StructField("match_count", T.IntegerType()),
-    T.StructField("k", T.IntegerType()),
-])
+_LOCAL_HITS = "request_id long, place long, match_count int, k int"
+
+#: Requests of a block and movies of a shard: 20 and 16 bytes each, and 8 more for a movie's tag bits.
+BLOCK_ROWS = 131_072
+SHARD_ROWS = 1_048_576
+#: 64-bit words that are counted at a time, so that they stay in a core's cache.
+WORDS = 16_384
 
 
-def _ranked_catalog(cat: pd.DataFrame) -> dict:
-    """Catalog rows as arrays in tie-break order: rating desc, title asc, year asc."""
-    cat = cat.assign(_neg=-cat["rating_milli"].astype("int64"))
-    cat = cat.sort_values(["_neg", "title", "year"], kind="mergesort").reset_index(drop=True)
-    n = len(cat)
-    return {
-        "n": n,
-        "mask": cat["tag_mask"].to_numpy(dtype=np.int64),
-        "tiebreak": n - np.arange(n, dtype=np.int64),     # an earlier position ranks higher
-        "id": cat["id"].to_numpy(dtype=np.int64),
-        "title": cat["title"].to_numpy(dtype=object),
-        "year": cat["year"].to_numpy(dtype=np.int32),
-        "rating_milli": cat["rating_milli"].to_numpy(dtype=np.int32),
-    }
+def rank_catalog(catalog: DataFrame) -> DataFrame:
+    """The catalog with ``place``, a number that rises in the order in which movies of equal match rank.
+
+    It is kept, since numbers of a repeated sort may differ.
+    """
+    work_root(catalog.sparkSession)
+    order = [F.col("rating").desc(), F.col("title").asc(), F.col("year").asc(), F.col("id").asc()]
+    return catalog.select("id", "title", "year", "rating", "tag_mask").orderBy(*order) \
+        .withColumn("place", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def _tag_bits(cat: pd.DataFrame) -> dict:
+    """Per tag, one bit for each movie in the order of their places, 64 to a word."""
+    cat = cat.sort_values("place")
+    masks = cat["tag_mask"].to_numpy(dtype=np.int64)
+    padded = np.zeros(-(-len(masks) // 64) * 64, dtype=np.int64)
+    padded[:len(masks)] = masks
+    bits = [np.packbits((padded >> bit & 1).astype(bool), bitorder="little").view(np.uint64) for bit in range(64)]
+    return {"mask": masks, "place": cat["place"].to_numpy(dtype=np.int64), "bits": np.stack(bits)}
+
+
+def _shared_counts(bits: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
+    """How many of each request's ``tags`` every movie has, as binary digits: one array of bits per digit, lowest first."""
+    digits: list[np.ndarray] = []
+    spare = np.empty((len(tags), bits.shape[1]), dtype=np.uint64)
+    for added, tag in enumerate(tags.T, 1):
+        carry = bits[tag]
+        for digit in digits:
+            np.bitwise_and(digit, carry, out=spare)
+            np.bitwise_xor(digit, carry, out=digit)
+            carry, spare = spare, carry
+        # A further digit can be needed only when the number of tags has one.
+        if added.bit_length() > len(digits):
+            digits.append(carry)
+            spare = np.empty_like(carry)
+    return digits
+
+
+def _top_bits(digits: list[np.ndarray], ks: np.ndarray) -> np.ndarray:
+    """Bits of each request's first k movies by count and place, and of a few more.
+
+    From the highest digit down, movies that have it come before those that do
+    not: they are all taken if k allows, else the choice is among them.
+    """
+    tied = np.bitwise_or.reduce(digits)
+    taken, left = np.zeros_like(tied), ks.copy()
+    for digit in reversed(digits):
+        having = tied & digit
+        count = np.bitwise_count(having).sum(axis=1, dtype=np.int64)
+        fits = count <= left
+        left -= np.where(fits, count, 0)
+        # All bits where the movies fit, else none.
+        all_or_none = np.where(fits, ~np.uint64(0), np.uint64(0))[:, None]
+        tied &= all_or_none
+        tied ^= having
+        having &= all_or_none
+        taken |= having
+    for request, k in enumerate(left):
+        ends = np.cumsum(np.bitwise_count(tied[request]), dtype=np.int32)
+        words = np.searchsorted(ends, k) + 1 if k else 0
+        taken[request, :words] |= tied[request, :words]
+    return taken
 
 
 def _local_top_hits(reqs: pd.DataFrame, cat: dict) -> pd.DataFrame:
-    """Each request's top k of ``cat`` with at least one shared tag, ranked from 1."""
-    empty = pd.DataFrame({f.name: pd.Series(dtype="object") for f in _LOCAL_HITS.fields})
-    n = cat["n"]
-    if reqs.empty or n == 0:
-        return empty
-    masks, tiebreak = cat["mask"], cat["tiebreak"]
-    q = reqs["mask"].to_numpy(dtype=np.int64)
-    ks = reqs["k"].to_numpy(dtype=np.int64)
-    rids = reqs["request_id"].to_numpy(dtype=np.int64)
-    out_req, out_pos, out_match, out_k, out_rank = [], [], [], [], []
-    for sl in row_chunks(len(reqs), n):
-        shared = np.bitwise_count(q[sl, None] & masks[None, :]).astype(np.int64)
-        key = np.where(shared >= 1, shared * (n + 1) + tiebreak[None, :], -1)
-        kmax = int(min(n, max(1, ks[sl].max())))
-        top = np.argpartition(-key, kmax - 1, axis=1)[:, :kmax]
-        top_keys = np.take_along_axis(key, top, axis=1)
-        order = np.argsort(-top_keys, axis=1, kind="stable")
-        top = np.take_along_axis(top, order, axis=1)
-        top_keys = np.take_along_axis(top_keys, order, axis=1)
-        for row in range(top.shape[0]):
-            r = sl.start + row
-            keep = max(0, min(int(ks[r]), kmax))
-            sel = top[row, :keep][top_keys[row, :keep] >= 0]
-            if sel.size:
-                out_req.append(np.full(sel.size, rids[r], dtype=np.int64))
-                out_pos.append(sel)
-                out_match.append(np.bitwise_count(masks[sel] & q[r]).astype(np.int32))
-                out_k.append(np.full(sel.size, ks[r], dtype=np.int32))
-                out_rank.append(np.arange(1, sel.size + 1, dtype=np.int32))
-    if not out_req:
-        return empty
-    pos = np.concatenate(out_pos)
-    return pd.DataFrame({
-        "request_id": np.concatenate(out_req),
-        "rank": np.concatenate(out_rank),
-        "id": cat["id"][pos],
-        "title": cat["title"][pos],
-        "year": cat["year"][pos],
-        "rating_milli": cat["rating_milli"][pos],
-        "match_count": np.concatenate(out_match),
-        "k": np.concatenate(out_k),
-    })
+    """Each request's top k of ``cat`` with at least one shared tag."""
+    masks, bits = cat["mask"], cat["bits"]
+    q, ks, rids = (reqs[c].to_numpy(dtype=np.int64) for c in ("mask", "k", "request_id"))
+    n_tags = np.bitwise_count(q)
+    found = [(np.empty(0, dtype=np.int64),) * 3]
+    step = max(1, WORDS // max(1, bits.shape[1]))
+    for n in np.unique(n_tags[(n_tags > 0) & (ks > 0)]) if len(masks) else ():
+        same = np.flatnonzero((n_tags == n) & (ks > 0))
+        tags = np.nonzero(np.unpackbits(q[same].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))[1].reshape(-1, n)
+        for start in range(0, len(same), step):
+            part = same[start:start + step]
+            top = _top_bits(_shared_counts(bits, tags[start:start + step]), ks[part])
+            row, word = np.nonzero(top)
+            which, bit = np.nonzero(np.unpackbits(top[row, word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+            row, pos = row[which], word[which] * 64 + bit
+            shared = np.bitwise_count(masks[pos] & q[part[row]]).astype(np.int64)
+            order = np.lexsort((pos, -shared, row))
+            row, pos, shared = row[order], pos[order], shared[order]
+            keep = np.arange(len(row)) - np.searchsorted(row, row) < ks[part[row]]
+            found.append((part[row[keep]], pos[keep], shared[keep]))
+    row, pos, shared = (np.concatenate(x) for x in zip(*found))
+    return pd.DataFrame({"request_id": rids[row], "place": cat["place"][pos], "match_count": shared, "k": ks[row]})
+
+
+def search_ranked(masks: DataFrame, ranked: DataFrame) -> DataFrame:
+    """``search_by_tags_batch`` over a catalog from ``rank_catalog``, for several searches of the same one."""
+    reqs = masks.where(F.col("mask") != 0).select("request_id", "mask", "k")
+    cat = ranked.where(F.col("tag_mask") != 0).select("place", "tag_mask")
+    local = score_all(reqs, "request_id", cat, "place", _tag_bits, _local_top_hits, _LOCAL_HITS, BLOCK_ROWS, SHARD_ROWS)
+    order = Window.partitionBy("request_id").orderBy(F.col("match_count").desc(), F.col("place").asc())
+    hits = local.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= F.col("k"))
+    return ranked.join(hits, "place").select("request_id", "rank", "id", "title", "year", "rating", "match_count")
 
 
 def search_by_tags_batch(masks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Top-k catalog rows per request (``request_id, mask, k``), one row per hit, rank from 1.
 
-    Exact. The catalog is split into shards, each (request block, shard) group
-    keeps its own top k per request, and the global top k is the top k of those
-    local lists.
+    Exact. Shared tags are counted for 64 movies at a time, from one bit per
+    movie and tag. The catalog is split into shards, each (request block, shard)
+    group keeps its own top k per request, and the global top k is the top k of
+    those local lists.
     """
-    reqs = masks.where(F.col("mask") != 0).select("request_id", "mask", "k")
-    cat = catalog.select("id", "title", "year",
-                         (F.col("rating") * 1000).cast("int").alias("rating_milli"), "tag_mask")
-    local = score_all(reqs, "request_id", cat, "id", _ranked_catalog, _local_top_hits, _LOCAL_HITS)
-    order = hit_order("rating_milli")
-    local = local \
-        .withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)).cast("int")) \
-        .where(F.col("rank") <= F.col("k"))
-    return local.select(
-        "request_id", "rank", "id", "title", "year",
-        (F.col("rating_milli").cast("decimal(10,0)") / 1000).cast("decimal(4,3)").alias("rating"),
-        "match_count")
+    return search_ranked(masks, rank_catalog(catalog))
 
 
 _OVERLAP = T.StructType([

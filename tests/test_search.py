@@ -200,3 +200,17 @@ def test_few_titles_are_scored_in_double_precision():
     exact = requests @ titles.T / np.outer(np.linalg.norm(requests, axis=1), np.linalg.norm(titles, axis=1))
     for r in range(50):
         assert set(np.argsort(-exact[r], kind="stable")[:7]) <= set(col[row == r])
+
+
+def test_places_rank_movies_of_equal_match(spark):
+    # Movies made up for the test: the search is given their tags and places only.
+    catalog = spark.createDataFrame([(i, f"T{i % 7}", 2000 + i % 3, 5 + i % 2, i % 32) for i in range(300)],
+                                    "id long, title string, year int, rating int, tag_mask long") \
+        .withColumn("rating", F.col("rating").cast("decimal(4,3)"))
+    masks = [(m, m, k) for m, k in ((1, 5), (31, 400), (12, 3), (30, 1), (8, 0))]
+    ranked = search.rank_catalog(catalog)
+    got = search.search_ranked(spark.createDataFrame(masks, "request_id long, mask long, k int"), ranked)
+    rows = sorted(catalog.collect(), key=lambda c: (-c.rating, c.title, c.year, c.id))
+    want = [(m, rank, c.id) for m, _, k in masks for rank, c in enumerate(
+        sorted((c for c in rows if c.tag_mask & m), key=lambda c: -(c.tag_mask & m).bit_count())[:k], 1)]
+    assert sorted((r["request_id"], r["rank"], r["id"]) for r in got.collect()) == sorted(want)
