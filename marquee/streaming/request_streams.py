@@ -78,7 +78,8 @@ def tag_demand_stream(requests: DataFrame, out_dir: str, checkpoint: str, availa
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The complete result has one row per (hour, tag): 52 rows per hour of requests, a
         # few hundred thousand a year, so one file per batch instead of one per state partition.
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        # The rows are shuffled into it: a mere coalesce would also count in a single task.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish) \
         .option("checkpointLocation", checkpoint)

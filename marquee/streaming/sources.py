@@ -9,9 +9,13 @@ from marquee.tables import SCHEMAS, table_path
 from marquee.workspace import hadoop_status
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Bytes of files that one micro-batch takes. Each batch has a cost of its own, so many small files go together.
+BATCH_BYTES = 256 * 2 ** 20
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the files of the table ``<name>.parquet``: its part files, oldest first, or the one file that it is."""
-    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     path = table_path(folder, name)
     status = hadoop_status(spark, path)
     if status is not None and status.isDirectory():
