@@ -30,13 +30,14 @@ def answer_stream(requests: DataFrame, catalog: DataFrame, out_dir: str, checkpo
                   available_now: bool = True):
     """Answer each micro-batch of live requests against the static catalog."""
     staging = f"{out_dir}/_batch_masks"
+    ranked = search.rank_catalog(catalog)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # The batch plan holds the deduplication state: run it once into a staging table
         # (replaced by every batch, hidden from readers of the answers) and search from there.
         search.request_masks(batch).write.mode("overwrite").parquet(staging)
         masks = batch.sparkSession.read.parquet(staging)
-        hits = search.search_by_tags_batch(masks, catalog)
+        hits = search.search_ranked(masks, ranked)
         hits.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = live_requests(requests).writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)

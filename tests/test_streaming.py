@@ -95,6 +95,15 @@ def test_demand_of_small_files_is_counted_in_one_batch(spark, odd, scratch):
     assert batches(f"{run}/demand") == ["batch_id=0"]
 
 
+def test_requests_in_small_files_are_answered_in_one_batch(spark, odd, scratch):
+    folder = part_files(spark, scratch, odd, "search_requests")
+    run = f"{folder}/run"
+    got = request_streams.stream_search_requests(spark, folder, run)
+    assert batches(f"{run}/hits") == ["batch_id=0"]
+    want = search.search_by_tags_batch(search.request_masks(read_table(spark, odd, "search_requests")), read_table(spark, odd, "movie_catalog"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_catalog_stream_inserts_each_key_once(spark, odd, scratch):
     root, log, files = staged_log(scratch, odd, "tag_replies", "replied_at")
     scored = scoring.score_titles(read_table(spark, odd, "title_basics"), read_table(spark, odd, "title_ratings"))
