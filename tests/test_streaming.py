@@ -104,6 +104,13 @@ def test_requests_in_small_files_are_answered_in_one_batch(spark, odd, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_replies_in_small_files_are_loaded_in_one_batch(spark, odd, scratch):
+    folder = part_files(spark, scratch, odd, "tag_replies")
+    run = f"{folder}/run"
+    catalog_stream.stream_load_catalog(spark, folder, run)
+    assert sorted(batches(f"{run}/catalog")) == ["batch=-1", "batch=0"]
+
+
 def test_catalog_stream_inserts_each_key_once(spark, odd, scratch):
     root, log, files = staged_log(scratch, odd, "tag_replies", "replied_at")
     scored = scoring.score_titles(read_table(spark, odd, "title_basics"), read_table(spark, odd, "title_ratings"))
