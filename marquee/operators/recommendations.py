@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from marquee.functions.vocab import VOCABULARY
 from marquee.operators.blocks import row_chunks, score_all
+from marquee.operators.search import rank_catalog
 
 RECOMMENDED = 5
 _BITS = np.arange(len(VOCABULARY) - 1, -1, -1)
-_FOUND = "user_id long, id long, title string, year int, rating decimal(4,3), score long"
+_FOUND = "user_id long, place long, score long"
+
+#: Users and movies that meet in one task.
+BLOCK_ROWS = 16_384
+SHARD_ROWS = 131_072
 
 
 def tag_weights(requests: DataFrame) -> DataFrame:
@@ -21,19 +26,25 @@ def tag_weights(requests: DataFrame) -> DataFrame:
     return requests.groupBy("user_id").agg(F.array(*asked).alias("weights"))
 
 
-def _ranked(catalog: pd.DataFrame) -> pd.DataFrame:
-    """Movies in the order in which equal scores rank."""
-    return catalog.assign(_low=-catalog["rating"].astype(float)).sort_values(["_low", "title", "year", "id"]).reset_index(drop=True)
+def _tagged(catalog: pd.DataFrame) -> dict:
+    """Places in rising order, which is how equal scores rank, and a row of tags for each."""
+    catalog = catalog.sort_values("place")
+    tags = np.empty((len(catalog), len(_BITS)), np.float32)
+    for column, bit in enumerate(_BITS):
+        tags[:, column] = catalog["tag_mask"].to_numpy(np.int64) >> bit & 1
+    return {"place": catalog["place"].to_numpy(np.int64), "tags": tags}
 
 
-def _best(users: pd.DataFrame, catalog: pd.DataFrame) -> pd.DataFrame:
+def _best(users: pd.DataFrame, catalog: dict) -> pd.DataFrame:
     """Each user's ``wanted`` best movies with a score above 0."""
-    tags = (catalog["tag_mask"].to_numpy(np.int64)[:, None] >> _BITS & 1).astype(float)
+    places, tags = catalog["place"], catalog["tags"]
     weights = np.array(users["weights"].tolist(), float).reshape(-1, len(_BITS))
+    if weights.sum(axis=1).max(initial=0) < 2 ** 24:
+        # Single precision holds these sums of counts exactly, as double precision does all others.
+        weights = weights.astype(np.float32)
     wanted = users["wanted"].to_numpy()
     who, which, scores = [], [], []
-    for part in row_chunks(len(users), len(catalog)):
-        # Sums of counts: exact in doubles.
+    for part in row_chunks(len(users), len(places)):
         for row, score in enumerate(weights[part] @ tags.T, part.start):
             top = np.flatnonzero(score > 0)
             if len(top) > wanted[row]:
@@ -43,10 +54,8 @@ def _best(users: pd.DataFrame, catalog: pd.DataFrame) -> pd.DataFrame:
             who.append(np.full(len(top), row))
             which.append(top)
             scores.append(score[top])
-    who, which, scores = (np.concatenate(x) if x else np.empty(0) for x in (who, which, scores))
-    found = catalog[["id", "title", "year", "rating"]].take(which.astype(int)).reset_index(drop=True)
-    return found.assign(user_id=users["user_id"].to_numpy()[who.astype(int)], score=scores.astype(np.int64))[
-        ["user_id", "id", "title", "year", "rating", "score"]]
+    who, which, scores = (np.concatenate(x).astype(np.int64) if x else np.empty(0, np.int64) for x in (who, which, scores))
+    return pd.DataFrame({"user_id": users["user_id"].to_numpy()[who], "place": places[which], "score": scores})
 
 
 def recommend_for_users(requests: DataFrame, hits: DataFrame, catalog: DataFrame, count: int = RECOMMENDED) -> DataFrame:
@@ -64,8 +73,10 @@ def recommend_for_users(requests: DataFrame, hits: DataFrame, catalog: DataFrame
     shown = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("shown"))
     wanted = (F.coalesce("shown", F.lit(0)) + count).cast("long").alias("wanted")
     profiles = tag_weights(users).join(shown, "user_id", "left").select("user_id", "weights", wanted)
-    movies = catalog.select("id", "title", "year", "rating", "tag_mask")
-    found = score_all(profiles, "user_id", movies, "id", _ranked, _best, _FOUND).join(seen, ["user_id", "id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("rating"), "title", "year", "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(
-        "user_id", "rank", "id", "title", "year", "rating", "score")
+    # Users meet only places and tags of the movies; names are added to the few that remain.
+    ranked = rank_catalog(catalog)
+    found = score_all(profiles, "user_id", ranked.select("place", "tag_mask"), "place", _tagged, _best, _FOUND, BLOCK_ROWS, SHARD_ROWS) \
+        .join(seen.join(ranked.select("id", "place"), "id").select("user_id", "place"), ["user_id", "place"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "place")
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return ranked.join(best, "place").select("user_id", "rank", "id", "title", "year", "rating", "score")

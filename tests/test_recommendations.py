@@ -42,3 +42,11 @@ def test_users_without_a_new_movie_have_no_rows(spark):
         .withColumn("rating", search_jobs.F.col("rating").cast("decimal(4,3)"))
     assert rows_of(recommend_for_users(requests, hits, catalog)) == [(1, 1, 7, "A", 2000, 7.5, 2)]
     assert rows_of(recommend_for_users(requests.limit(0), hits, catalog)) == rows_of(recommend_for_users(requests, hits, catalog.limit(0))) == []
+
+
+def test_names_of_movies_stay_out_of_the_scoring(spark):
+    requests = spark.createDataFrame([(1, 1, 3)], "request_id long, user_id long, mask long")
+    catalog = spark.createDataFrame([(7, "A", 2000, 7, 3)], "id long, title string, year int, rating int, tag_mask long")
+    plan = recommend_for_users(requests, spark.createDataFrame([], "request_id long, id long"), catalog)._jdf.queryExecution().optimizedPlan().toString()
+    scoring = next(line for line in plan.splitlines() if "FlatMapCoGroupsInPandas" in line)
+    assert "title" not in scoring and "place" in scoring
