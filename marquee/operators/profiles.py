@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import tags as tagfn
 from marquee.functions.vocab import SYNONYMS, VOCABULARY, tag_bit
+from marquee.operators.scoring import spread_credits
 
 
 def profile_table(name: str, df: DataFrame, titles: DataFrame, year_col: str | None = None) -> DataFrame:
@@ -64,7 +65,9 @@ def person_credit_counts(credits: DataFrame) -> DataFrame:
 def top_rated_people(scored: DataFrame, credits: DataFrame) -> DataFrame:
     """Per person and kind of credit: the distinct ``scored`` movies and their mean weighted rating."""
     named = credits.where(F.col("nconst").isNotNull()).select("nconst", "category", "tconst")
-    once = named.join(scored.select("tconst", "weightedRating"), "tconst").distinct()
+    # A title may have very many credits: they pass by a table of the movies and are never sorted by title.
+    made = named.join(scored.select("tconst", "weightedRating").hint("shuffle_hash"), "tconst")
+    once = spread_credits(made, credits.count(), "nconst", "category", "tconst").distinct()
     rating = F.col("weightedRating")
     # The sum's rounding must not carry the mean of equal ratings past them.
     mean = F.greatest(F.min(rating), F.least(F.max(rating), F.avg(rating)))
