@@ -57,7 +57,8 @@ def person_credit_counts(credits: DataFrame) -> DataFrame:
     Credits are counted per person and title first, so a person credited on
     very many rows is spread over tasks until only one row per title is left.
     """
-    once = credits.where(F.col("nconst").isNotNull()).select("nconst", "tconst", "ordering").distinct()
+    named = credits.where(F.col("nconst").isNotNull()).select("nconst", "tconst", "ordering")
+    once = spread_credits(named, credits.count(), "nconst", "tconst").distinct()
     per_title = once.groupBy("nconst", "tconst").agg(F.count(F.lit(1)).alias("_n"))
     return per_title.groupBy("nconst").agg(F.sum("_n").alias("credits"), F.count("tconst").alias("titles"))
 
