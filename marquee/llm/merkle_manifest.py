@@ -3,8 +3,9 @@
 Every row becomes a leaf. Leaves of one group (a source, say) form a tree in
 which up to three neighbours become one node, and the groups' top nodes form
 another tree under the dataset's root. Whoever keeps the root can check any row
-without the others: a recursive query climbs from the row's digest to the root,
-hashing it with its siblings on the way.
+without the others: its digest is hashed with its siblings level by level up to
+the root. A recursive query collects the siblings above each node row once, for all
+rows below it.
 
 A stored node row spans ``LEVELS`` levels at once: it holds the node's siblings up
 to the ancestor that many levels higher, and a link to that ancestor's own row.
@@ -126,24 +127,22 @@ def write_manifest(rows: DataFrame, path: str, group_col: str = "source", id_col
     _grow(top, [], f"{path}/top", f"{path}/root")
 
 
-#: From a digest and its siblings to the ancestor, and the siblings themselves in order.
-_FOLD = "unhex(aggregate({steps}, lower(hex({digest})), (d, s) -> sha2(concat(lower(hex(s.before)), d, lower(hex(s.after))), 256)))"
-_APPEND = "aggregate({steps}, {siblings}, (all, s) -> concat(all, s.before, s.after))"
-
-CLIMB = f"""
-WITH RECURSIVE climb (id, leaf, home, tree, height, pos, digest, siblings) AS (
-  SELECT id, leaf, tree, up_tree, up_height, up_pos, {_FOLD.format(steps="steps", digest="found")},
-         {_APPEND.format(steps="steps", siblings="CAST('' AS BINARY)")}
-  FROM {{leaves}}
+#: Node rows with all siblings from there to the root, found from the root down.
+PATHS = """
+WITH RECURSIVE paths (tree, height, pos, steps) AS (
+  SELECT tree, height, pos, steps FROM {nodes} WHERE up_tree IS NULL
   UNION ALL
-  SELECT c.id, c.leaf, c.home, n.up_tree, n.up_height, n.up_pos, {_FOLD.format(steps="n.steps", digest="c.digest")},
-         {_APPEND.format(steps="n.steps", siblings="c.siblings")}
-  FROM climb c JOIN {{nodes}} n ON c.tree = n.tree AND c.height = n.height AND c.pos = n.pos
+  SELECT n.tree, n.height, n.pos, concat(n.steps, p.steps)
+  FROM paths p JOIN {nodes} n ON p.tree = n.up_tree AND p.height = n.up_height AND p.pos = n.up_pos
 )
-SELECT id, leaf, home, digest, siblings FROM (SELECT * FROM climb LIMIT ALL) WHERE tree IS NULL
+SELECT * FROM paths LIMIT ALL
 """
 
 
+def _text(digest: str | F.Column) -> F.Column:
+    return F.lower(F.hex(digest))
+
+
 def verify(spark: SparkSession, path: str) -> DataFrame:
     """Climb from every row's found digest to the root.
 
@@ -159,13 +158,14 @@ def verify(spark: SparkSession, path: str) -> DataFrame:
     top = spark.read.parquet(f"{path}/top").withColumns({"up_tree": F.when(in_tree, F.col("tree")), "up_height": F.col("height") + 1})
     link = ["tree", "height", "pos", "up_tree", "up_height", "up_pos", "steps"]
     nodes = groups.where("height > 0").select(link).unionByName(top.select(link))
-    climbed = spark.sql(CLIMB, leaves=groups.where("height = 0"), nodes=nodes)
+    above = spark.sql(PATHS, nodes=nodes).select(*[F.col(c).alias(f"up_{c}") for c in ("tree", "height", "pos")], F.col("steps").alias("above"))
+    leaves = groups.where("height = 0").select("id", "leaf", "found", F.col("tree").alias("home"), "up_tree", "up_height", "up_pos", "steps")
+    climbed = leaves.join(above, ["up_tree", "up_height", "up_pos"]).withColumn("steps", F.concat("steps", "above"))
     roots = spark.read.parquet(f"{path}/root").select(F.col("digest").alias("root"))
     tops = spark.read.parquet(f"{path}/group-tops").select(F.col("tree").alias("home"), F.col("digest").alias("subroot"))
 
-    def text(c: str) -> F.Column:
-        return F.lower(F.hex(c))
-
-    found = climbed.join(tops, "home").withColumns({"root": roots.scalar(), "folded_root": text("digest")})
-    return found.select("id", text("leaf").alias("leaf"), "subroot", "root", F.sha2(text("siblings"), 256).alias("proof_sha256"),
+    folded = F.aggregate("steps", _text("found"), lambda d, step: F.sha2(F.concat(_text(step["before"]), d, _text(step["after"])), 256))
+    siblings = F.array_join(F.transform("steps", lambda step: F.concat(_text(step["before"]), _text(step["after"]))), "")
+    found = climbed.join(tops, "home").withColumns({"root": roots.scalar(), "folded_root": folded})
+    return found.select("id", _text("leaf").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
