@@ -38,10 +38,11 @@ def read_partitioned_catalog(spark: SparkSession, path: str, before: int | None
 def catalog_load_stream(spark: SparkSession, replies: DataFrame, scored: DataFrame, catalog_path: str,
                         rejects_path: str, checkpoint: str, available_now: bool = True):
     """Start the stream: candidates are successful repair-pass replies of scored titles."""
+    # Joined by a merge: a broadcast would send each batch's replies, far larger than their files, through the driver.
     titles = scored.select("tconst", "primaryTitle", "startYear", "weightedRating")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where((F.col("pass") == 2) & F.col("error").isNull()).join(titles, "tconst")
+        rows = batch.where((F.col("pass") == 2) & F.col("error").isNull()).join(titles.hint("merge"), "tconst")
         rows = rows.withColumn("tag_mask", tagfn.encode_mask(tagfn.repair_tags(F.col("reply"))))
         conformed = cat.conform_catalog(rows, keep=("replied_at", "tag_mask")).persist()
         cat.rejected(conformed).select("tconst", "title", "year", "reject_reason") \

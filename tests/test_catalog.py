@@ -156,3 +156,17 @@ def test_new_ids_avoid_existing_ids(spark, scratch):
                                   "title string, year int, rating decimal(4,3), tag_mask long")
     rows = cat.new_catalog_rows(existing, cands).collect()
     assert len(rows) == 1 and rows[0].id != clash_id and rows[0].id >= 0
+
+
+def test_catalog_keys_do_not_pass_through_the_driver(spark):
+    def movies(n):
+        return spark.range(n).selectExpr("id", "concat('Movie ', id) AS title", "2000 AS year", "CAST(5 AS DECIMAL(4, 3)) AS rating", "id AS tag_mask")
+
+    plans = []
+
+    def stage(df, attempt):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    assert cat.new_catalog_rows(movies(3), movies(5), stage).count() == 2
+    assert plans and not any("Broadcast" in plan for plan in plans)
