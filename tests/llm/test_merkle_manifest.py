@@ -75,3 +75,13 @@ def test_changed_rows_miss_the_root(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "a", "only")], [(1, "a", "x"), (2, "b", "y")]])
 def test_tiny_tables(spark, rows):
     assert sorted(r[:5] for r in _run(spark, rows)) == (sorted(_expected(rows)) if rows else [])
+
+
+def test_only_node_rows_pass_through_the_recursion(spark):
+    path = new_run_dir(spark, "manifest-test")
+    write_manifest(spark.range(300).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), row_digest("id").alias("leaf")), path)
+    plan = verify(spark, path)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # The recursion's first branch starts it: its columns are those that are carried along.
+    at = next(i for i, line in enumerate(plan) if "UnionLoop" in line)
+    start = next(line for line in plan[at + 1:] if "Project [" in line)
+    assert "steps#" in start and "leaf#" not in start, "\n".join(plan[at:at + 8])
